@@ -1,0 +1,18 @@
+"""Join helpers with explicit, checked broadcast decisions."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count this library broadcasts on its own initiative.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, rows: int | None = None, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    ``rows`` is a known upper bound on the row count; without it the rows
+    are counted (one job over ``df``).  Above the bound the join is left to
+    the planner, which shuffles both sides or broadcasts on measured size.
+    """
+    n = df.count() if rows is None else rows
+    return F.broadcast(df) if n <= max_rows else df
