@@ -89,9 +89,12 @@ def build_index(docs: DataFrame, path: str | None = None) -> SearchIndex:
     return read_search_index(docs.sparkSession, target)
 
 
-def staged_documents_and_index(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, SearchIndex]:
+def staged_documents_and_index(
+    spark: SparkSession, tables_dir: str, canonical: DataFrame | None = None
+) -> tuple[DataFrame, SearchIndex]:
     """Documents and their index, each computed once and read back from storage."""
-    docs = stage_table(load_documents(spark, tables_dir), label="search-documents")
+    source = canonical if canonical is not None else run_canonical_reviews(spark, tables_dir)
+    docs = stage_table(review_documents(source), label="search-documents")
     return docs, build_index(docs)
 
 
