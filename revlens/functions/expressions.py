@@ -64,7 +64,7 @@ def epoch_seconds_to_text(epoch_seconds: Column) -> Column:
 
 def text_to_date(c: Column) -> Column:
     """Parse ``yyyy-MM-dd`` text as a date; unparsable text gives null."""
-    return F.try_to_date(c, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(c, "yyyy-MM-dd")
 
 
 def epoch_millis_to_timestamp(c: Column) -> Column:
