@@ -58,16 +58,27 @@ def document_key(columns: list[str]) -> Column:
     return F.md5(F.concat(*parts))
 
 
-def field_postings(docs: DataFrame, field: str, column: str) -> DataFrame:
+def field_postings(docs: DataFrame, field: str, column: str, terms: DataFrame | None = None, term_rows: int | None = None) -> DataFrame:
     """Postings of one text column: (field, term, doc_key, tf, dl).
 
     Tokens are exploded and counted per (term, document).  All tokens of a
     document sit in one input row, so the partial aggregate in the same task
     already yields final counts and the shuffle moves only distinct
     postings, hashed on every key so a very common term is not a hot reducer.
+
+    With ``terms`` (a DataFrame of ``term``) only postings of those terms are
+    built: tokens are filtered by a semi-join before the aggregation, which
+    is exact for those terms and skips the rest of the vocabulary.
     """
+    # explode_outer plus a null filter on the term: a plain explode makes the
+    # optimizer infer a size/non-null filter on the token array and push it
+    # below the projection, which would run the tokenizer three times per row.
     with_tokens = docs.select("doc_key", tokens(F.col(column)).alias("toks"))
-    exploded = with_tokens.select("doc_key", F.size("toks").alias("dl"), F.explode("toks").alias("term"))
+    exploded = with_tokens.select("doc_key", F.size("toks").alias("dl"), F.explode_outer("toks").alias("term")).where(
+        F.col("term").isNotNull()
+    )
+    if terms is not None:
+        exploded = exploded.join(broadcast_if_small(terms.select("term").distinct(), rows=term_rows), "term", "left_semi")
     return exploded.groupBy("term", "doc_key", "dl").agg(F.count(F.lit(1)).cast("int").alias("tf")).select(
         F.lit(field).alias("field"), "term", "doc_key", "tf", F.col("dl").cast("int").alias("dl")
     )
@@ -89,11 +100,23 @@ def field_statistics(docs: DataFrame, fields: dict[str, str] = SEARCH_FIELDS) ->
     return wide.select(per_field.alias("s")).select("s.field", "s.n_docs", "s.avgdl")
 
 
-def term_statistics(docs: DataFrame, fields: dict[str, str] = SEARCH_FIELDS) -> SearchIndex:
-    """Build the search index of ``docs`` (which carry ``doc_key``)."""
+def term_statistics(
+    docs: DataFrame,
+    fields: dict[str, str] = SEARCH_FIELDS,
+    terms: DataFrame | None = None,
+    term_rows: int | None = None,
+) -> SearchIndex:
+    """Build the search index of ``docs`` (which carry ``doc_key``).
+
+    With ``terms`` (a DataFrame of ``field``, ``term``) the index covers only
+    those terms, for answering one batch of queries; the field statistics
+    still cover the whole corpus.  ``term_rows`` bounds the row count of
+    ``terms`` for the broadcast decision.
+    """
     postings = None
     for field, column in fields.items():
-        p = field_postings(docs, field, column)
+        wanted = None if terms is None else terms.where(F.col("field") == F.lit(field))
+        p = field_postings(docs, field, column, wanted, term_rows)
         postings = p if postings is None else postings.unionByName(p)
     term_stats = postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
     return SearchIndex(postings, term_stats, field_statistics(docs, fields))
@@ -139,15 +162,24 @@ def bm25_weight(qtf: Column, tf: Column, dl: Column, df: Column, n_docs: Column,
     return qtf * idf * tf * F.lit(k1 + 1.0) / norm
 
 
-def score_field(index: SearchIndex, qterms: DataFrame, score_col: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def score_field(
+    index: SearchIndex,
+    qterms: DataFrame,
+    score_col: str,
+    qterm_rows: int | None = None,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
     """(query_id, doc_key, score_col): BM25 of each matching document field.
 
     The query terms are small next to the postings; they pick up their
     document frequencies and field statistics first, then meet the postings
-    through a broadcast when their count is within the broadcast bound.
+    through a broadcast when their count (``qterm_rows``, or counted) is
+    within the broadcast bound.  Each query term matches at most one
+    statistics row, so the query-term count bounds the broadcast side.
     """
+    rows = qterms.count() if qterm_rows is None else qterm_rows
     with_stats = qterms.join(index.term_stats, ["field", "term"]).join(F.broadcast(index.field_stats), "field")
-    side = broadcast_if_small(with_stats, max_rows=max_broadcast_rows)
+    side = broadcast_if_small(with_stats, rows=rows, max_rows=max_broadcast_rows)
     matched = index.postings.join(side, ["field", "term"])
     weight = bm25_weight(
         F.col("qtf"), F.col("tf"), F.col("dl"), F.col("df"), F.col("n_docs"), F.col("avgdl")
@@ -155,20 +187,23 @@ def score_field(index: SearchIndex, qterms: DataFrame, score_col: str, max_broad
     return matched.groupBy("query_id", "doc_key").agg(F.sum(weight).alias(score_col))
 
 
-def search_title(index: SearchIndex, queries: DataFrame) -> DataFrame:
+def search_title(index: SearchIndex, queries: DataFrame, qterm_rows: int | None = None) -> DataFrame:
     """(query_id, doc_key, score) for documents whose title matches ``title_query``."""
-    return score_field(index, query_terms(queries, "title_query", "title"), "score")
+    return score_field(index, query_terms(queries, "title_query", "title"), "score", qterm_rows)
 
 
-def search_title_and_body(index: SearchIndex, queries: DataFrame) -> DataFrame:
+def search_title_and_body(index: SearchIndex, queries: DataFrame, qterm_rows: int | None = None) -> DataFrame:
     """Title must match; body keywords raise the score but never filter.
 
     ``queries`` has (query_id, title_query, body_query); a null or token-less
     body query leaves the title score unchanged.
     """
-    title = score_field(index, query_terms(queries, "title_query", "title"), "title_score")
+    title = score_field(index, query_terms(queries, "title_query", "title"), "title_score", qterm_rows)
     body = score_field(
-        index, query_terms(queries.where(F.col("body_query").isNotNull()), "body_query", "body"), "body_score"
+        index,
+        query_terms(queries.where(F.col("body_query").isNotNull()), "body_query", "body"),
+        "body_score",
+        qterm_rows,
     )
     joined = title.join(body, ["query_id", "doc_key"], "left")
     return joined.select(
@@ -176,6 +211,33 @@ def search_title_and_body(index: SearchIndex, queries: DataFrame) -> DataFrame:
     )
 
 
+def all_query_terms(queries: DataFrame) -> DataFrame:
+    """(query_id, field, term, qtf) of both the title and the body queries."""
+    return query_terms(queries, "title_query", "title").unionByName(
+        query_terms(queries.where(F.col("body_query").isNotNull()), "body_query", "body")
+    )
+
+
+def index_for_queries(docs: DataFrame, queries: DataFrame, stage_path: str | None = None) -> tuple[SearchIndex, int]:
+    """An index of ``docs`` restricted to the terms of ``queries``.
+
+    The restricted postings (only documents containing a query term) are
+    written once to ``stage_path`` (default: a fresh staging folder) and read
+    back, so scoring, term statistics and the final join do not tokenize the
+    corpus again.  Returns the index and the number of (query, term) rows,
+    which bounds every query-side table of the search.
+    """
+    from revlens.sources.staging import stage_table
+
+    qterms = all_query_terms(queries)
+    rows = qterms.count()
+    lazy = term_statistics(docs, terms=qterms.select("field", "term"), term_rows=rows)
+    postings = stage_table(lazy.postings, path=stage_path, label="query-postings")
+    term_stats = postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
+    field_stats = stage_table(lazy.field_stats, label="field-stats")
+    return SearchIndex(postings, term_stats, field_stats), rows
+
+
 def top_k_hits(scored: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
     """The ``k`` best documents per query, with a 1-based ``rank``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revlens.operators import profiles, results
 from revlens.operators import summaries as summary_ops
 from revlens.plans.cleaning import run_canonical_reviews
-from revlens.plans.search import SEARCH_REVIEWS_SQL, search_reviews, staged_documents_and_index
+from revlens.plans.search import SEARCH_REVIEWS_SQL, search_reviews, staged_documents
 from revlens.plans.summaries import CUSTOMER_SUMMARY_SQL, PRODUCT_DAILY_SQL
 from revlens.sources.feeds import read_table
 from revlens.sources.staging import stage_table
@@ -27,8 +27,8 @@ def staged_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ranked_results(spark: SparkSession, tables_dir: str, canonical: DataFrame | None = None) -> DataFrame:
-    docs, index = staged_documents_and_index(spark, tables_dir, canonical)
-    return search_reviews(docs, index, read_table(spark, tables_dir, "search_requests"))
+    docs = staged_documents(spark, tables_dir, canonical)
+    return search_reviews(docs, read_table(spark, tables_dir, "search_requests"))
 
 
 def run_sort_results(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from revlens.operators.search import (
     DEFAULT_TOP_K,
     SearchIndex,
     document_key,
+    index_for_queries,
     read_search_index,
     search_title,
     search_title_and_body,
@@ -66,11 +67,21 @@ def display_hits(hits: DataFrame, docs: DataFrame, hit_rows_bound: int | None =
     )
 
 
-def search_reviews(docs: DataFrame, index: SearchIndex, requests: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
-    """Top ``k`` review hits for every distinct request, formatted for display."""
+def search_reviews(
+    docs: DataFrame, requests: DataFrame, index: SearchIndex | None = None, k: int = DEFAULT_TOP_K
+) -> DataFrame:
+    """Top ``k`` review hits for every distinct request, formatted for display.
+
+    With a stored ``index`` the search reads it; without, postings are built
+    for the requests' terms only.
+    """
     queries = split_search_input(requests)
     n_queries = queries.count()
-    hits = top_k_hits(search_title_and_body(index, queries), k)
+    if index is None:
+        index, qterm_rows = index_for_queries(docs, queries)
+    else:
+        qterm_rows = None
+    hits = top_k_hits(search_title_and_body(index, queries, qterm_rows), k)
     return display_hits(hits, docs, hit_rows_bound=n_queries * k)
 
 
@@ -89,13 +100,14 @@ def build_index(docs: DataFrame, path: str | None = None) -> SearchIndex:
     return read_search_index(docs.sparkSession, target)
 
 
-def staged_documents_and_index(
-    spark: SparkSession, tables_dir: str, canonical: DataFrame | None = None
-) -> tuple[DataFrame, SearchIndex]:
-    """Documents and their index, each computed once and read back from storage."""
+def staged_documents(spark: SparkSession, tables_dir: str, canonical: DataFrame | None = None) -> DataFrame:
+    """Search documents computed once and read back from storage."""
     source = canonical if canonical is not None else run_canonical_reviews(spark, tables_dir)
-    docs = stage_table(review_documents(source), label="search-documents")
-    return docs, build_index(docs)
+    return stage_table(review_documents(source), label="search-documents")
+
+
+def _queries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return split_search_input(read_table(spark, tables_dir, "search_requests"))
 
 
 def run_review_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,33 +124,35 @@ def run_term_document_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_search_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every title match of every distinct request's title query, scored."""
-    _, index = staged_documents_and_index(spark, tables_dir)
-    return search_title(index, split_search_input(read_table(spark, tables_dir, "search_requests")))
+    queries = _queries(spark, tables_dir)
+    index, rows = index_for_queries(staged_documents(spark, tables_dir), queries)
+    return search_title(index, queries, rows)
 
 
 def run_search_default(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title matches of the requests that were null or empty (the default search)."""
     requests = read_table(spark, tables_dir, "search_requests")
-    blank = requests.where(F.col("search_input").isNull() | (F.col("search_input") == ""))
-    _, index = staged_documents_and_index(spark, tables_dir)
-    return search_title(index, split_search_input(blank))
+    queries = split_search_input(requests.where(F.col("search_input").isNull() | (F.col("search_input") == "")))
+    index, rows = index_for_queries(staged_documents(spark, tables_dir), queries)
+    return search_title(index, queries, rows)
 
 
 def run_search_title_and_body(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every title match of every request, with body keywords added to the score."""
-    _, index = staged_documents_and_index(spark, tables_dir)
-    return search_title_and_body(index, split_search_input(read_table(spark, tables_dir, "search_requests")))
+    queries = _queries(spark, tables_dir)
+    index, rows = index_for_queries(staged_documents(spark, tables_dir), queries)
+    return search_title_and_body(index, queries, rows)
 
 
 def run_top_k_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, index = staged_documents_and_index(spark, tables_dir)
-    queries = split_search_input(read_table(spark, tables_dir, "search_requests"))
-    return top_k_hits(search_title_and_body(index, queries))
+    queries = _queries(spark, tables_dir)
+    index, rows = index_for_queries(staged_documents(spark, tables_dir), queries)
+    return top_k_hits(search_title_and_body(index, queries, rows))
 
 
 def run_search_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs, index = staged_documents_and_index(spark, tables_dir)
-    return search_reviews(docs, index, read_table(spark, tables_dir, "search_requests"))
+    docs = staged_documents(spark, tables_dir)
+    return search_reviews(docs, read_table(spark, tables_dir, "search_requests"))
 
 
 # ---------------------------------------------------------------------------
