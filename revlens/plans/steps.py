@@ -25,6 +25,10 @@ from revlens.sources.feeds import read_table
 from revlens.sources.schemas import CANONICAL_COLUMNS, REVIEW_RECORD_FIELDS
 
 
+# Parquet-feed columns outside the canonical table, last in the dedup order.
+FEED_ONLY_COLUMNS = ["product_parent", "total_votes", "vine", "year"]
+
+
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "market_reviews")
 
@@ -97,7 +101,7 @@ def run_filter_review_residue(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_dedup_by_review_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = _feed(spark, tables_dir).where(F.col("review_id").isNotNull())
-    return ops.keyed_dedup(feed, ["review_id"], [*CANONICAL_COLUMNS, "marketplace"])
+    return ops.keyed_dedup(feed, ["review_id"], [*CANONICAL_COLUMNS, "marketplace", *FEED_ONLY_COLUMNS])
 
 
 def run_dedup_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,7 +245,8 @@ SELECT * EXCLUDE (rn) FROM (
     PARTITION BY review_id
     ORDER BY customer_id NULLS LAST, product_id NULLS LAST, product_title NULLS LAST, product_category NULLS LAST,
              star_rating NULLS LAST, helpful_votes NULLS LAST, verified_purchase NULLS LAST,
-             review_headline NULLS LAST, review_body NULLS LAST, review_date NULLS LAST, marketplace NULLS LAST) AS rn
+             review_headline NULLS LAST, review_body NULLS LAST, review_date NULLS LAST, marketplace NULLS LAST,
+             product_parent NULLS LAST, total_votes NULLS LAST, vine NULLS LAST, year NULLS LAST) AS rn
   FROM market_reviews WHERE review_id IS NOT NULL)
 WHERE rn = 1
 """
