@@ -61,7 +61,7 @@ def build(
     docs = review_documents(reviews)
     write_documents(docs, f"{base}/documents", mode=mode)
     stored_docs = reviews.sparkSession.read.parquet(f"{base}/documents")
-    build_index(stored_docs, f"{base}/index")
+    build_index(stored_docs, f"{base}/index", mode)
     return BuildOutputs(reviews, stored_customers, stored_daily, stored_docs, report)
 
 

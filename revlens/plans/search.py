@@ -93,10 +93,10 @@ def load_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review_documents(run_canonical_reviews(spark, tables_dir))
 
 
-def build_index(docs: DataFrame, path: str | None = None) -> SearchIndex:
+def build_index(docs: DataFrame, path: str | None = None, mode: str = "errorifexists") -> SearchIndex:
     """Build the index of ``docs`` and store it (by default in a staging folder)."""
     target = path or run_folder(docs.sparkSession, "search-index")
-    write_search_index(term_statistics(docs), target)
+    write_search_index(term_statistics(docs), target, mode)
     return read_search_index(docs.sparkSession, target)
 
 
