@@ -49,7 +49,11 @@ def parse_json_lines(
     Missing fields parse as null; fields absent from ``schema`` are ignored.
     """
     parsed = parse_json_column(F.col(value_col), schema)
-    out = lines.select(*keep, parsed.alias("_rec")).select(
+    # The one-element inline is a barrier for predicate pushdown: without it
+    # the optimizer substitutes the parse into every pushed-down filter term
+    # and parses each line once per term instead of once.
+    once = lines.select(*keep, F.inline_outer(F.array(F.struct(parsed.alias("_rec")))))
+    out = once.select(
         *keep,
         *[F.col("_rec").getField(f.name).alias(f.name) for f in schema.fields],
         is_record(F.col("_rec")).alias("is_record"),
