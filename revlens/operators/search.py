@@ -234,7 +234,9 @@ def index_for_queries(docs: DataFrame, queries: DataFrame, stage_path: str | Non
     lazy = term_statistics(docs, terms=qterms.select("field", "term"), term_rows=rows)
     postings = stage_table(lazy.postings, path=stage_path, label="query-postings")
     term_stats = postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
-    field_stats = stage_table(lazy.field_stats, label="field-stats")
+    # One row per searchable field: small by construction, so it is computed
+    # once and carried as a literal table instead of being re-derived.
+    field_stats = docs.sparkSession.createDataFrame(lazy.field_stats.collect(), lazy.field_stats.schema)
     return SearchIndex(postings, term_stats, field_stats), rows
 
 

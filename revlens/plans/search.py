@@ -14,6 +14,7 @@ from revlens.operators.joins import MAX_BROADCAST_ROWS
 from revlens.operators.search import (
     DEFAULT_TOP_K,
     SearchIndex,
+    all_query_terms,
     document_key,
     index_for_queries,
     read_search_index,
@@ -76,13 +77,13 @@ def search_reviews(
     for the requests' terms only.
     """
     queries = split_search_input(requests)
-    n_queries = queries.count()
     if index is None:
         index, qterm_rows = index_for_queries(docs, queries)
     else:
-        qterm_rows = None
+        qterm_rows = all_query_terms(queries).count()
+    # Only queries with a title term can have hits, so k per query term bounds them.
     hits = top_k_hits(search_title_and_body(index, queries, qterm_rows), k)
-    return display_hits(hits, docs, hit_rows_bound=n_queries * k)
+    return display_hits(hits, docs, hit_rows_bound=qterm_rows * k)
 
 
 # ---------------------------------------------------------------------------
