@@ -37,9 +37,18 @@ def _records(lines: DataFrame, keep_malformed: bool = False) -> DataFrame:
     return parse_json_lines(lines, REVIEW_RECORD, keep=("received_at",), keep_malformed=keep_malformed)
 
 
-def first_landings(lines: DataFrame) -> DataFrame:
-    """Each distinct review record passed on once, when its first line lands."""
-    return _records(lines).dropDuplicates(RECORD_IDENTITY)
+def first_landings(lines: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
+    """Each distinct review record passed on once, when its first line lands.
+
+    Without ``allowed_lateness`` every identity seen stays in state, so a
+    record is never passed on twice however late a copy lands.  With it,
+    identities are forgotten once the watermark passes their first landing
+    plus the lateness, which bounds state for a long-running stream.
+    """
+    records = _records(lines)
+    if allowed_lateness:
+        return records.withWatermark("received_at", allowed_lateness).dropDuplicatesWithinWatermark(RECORD_IDENTITY)
+    return records.dropDuplicates(RECORD_IDENTITY)
 
 
 def distinct_record_updates(lines: DataFrame) -> DataFrame:

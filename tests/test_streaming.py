@@ -83,3 +83,20 @@ def test_empty_stream_reads_back_empty(spark, scratch):
     changes = os.path.join(scratch, "changes")
     start_changelog(updates, changes, os.path.join(scratch, "checkpoint")).awaitTermination()
     assert read_latest(spark, changes, landing.LAG_KEYS, updates.schema).count() == 0
+
+
+def test_first_landings_pass_each_record_once(spark, sf001, scratch):
+    lines = read_table(spark, sf001, "review_lines")
+    landing_dir = os.path.join(scratch, "landing")
+    for part in range(PARTS):
+        _land(lines, landing_dir, part)
+    firsts = landing.first_landings(read_landed_stream(spark, landing_dir, LANDED_REVIEW_LINES, max_files_per_trigger=1))
+    out = os.path.join(scratch, "firsts")
+    query = (
+        firsts.writeStream.format("parquet").option("path", out)
+        .option("checkpointLocation", os.path.join(scratch, "checkpoint")).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    passed = spark.read.parquet(out)
+    identities = passed.select(*landing.RECORD_IDENTITY)
+    assert identities.count() == identities.distinct().count() == len(duck_rows(sf001, landing.STREAM_DEDUP_LINES_SQL))
