@@ -162,6 +162,21 @@ def bm25_weight(qtf: Column, tf: Column, dl: Column, df: Column, n_docs: Column,
     return qtf * idf * tf * F.lit(k1 + 1.0) / norm
 
 
+def field_constants(field_stats: DataFrame) -> list[Column]:
+    """``n_docs`` and ``avgdl`` as literal columns chosen by ``field``.
+
+    Field statistics have one row per searchable field, so they are read
+    once and folded into the plan as constants rather than joined.
+    """
+    stats = field_stats.collect()
+    n_docs = F.lit(None).cast("long")
+    avgdl = F.lit(None).cast("double")
+    for r in stats:
+        n_docs = F.when(F.col("field") == F.lit(r.field), F.lit(r.n_docs)).otherwise(n_docs)
+        avgdl = F.when(F.col("field") == F.lit(r.field), F.lit(r.avgdl)).otherwise(avgdl)
+    return [n_docs.alias("n_docs"), avgdl.alias("avgdl")]
+
+
 def score_field(
     index: SearchIndex,
     qterms: DataFrame,
@@ -172,13 +187,15 @@ def score_field(
     """(query_id, doc_key, score_col): BM25 of each matching document field.
 
     The query terms are small next to the postings; they pick up their
-    document frequencies and field statistics first, then meet the postings
+    document frequencies and the field constants first, then meet the postings
     through a broadcast when their count (``qterm_rows``, or counted) is
     within the broadcast bound.  Each query term matches at most one
     statistics row, so the query-term count bounds the broadcast side.
     """
     rows = qterms.count() if qterm_rows is None else qterm_rows
-    with_stats = qterms.join(index.term_stats, ["field", "term"]).join(F.broadcast(index.field_stats), "field")
+    with_stats = qterms.join(index.term_stats, ["field", "term"]).select(
+        "*", *field_constants(index.field_stats)
+    )
     side = broadcast_if_small(with_stats, rows=rows, max_rows=max_broadcast_rows)
     matched = index.postings.join(side, ["field", "term"])
     weight = bm25_weight(
