@@ -92,7 +92,7 @@ def clean_catalog(records: DataFrame) -> DataFrame:
     )
 
 
-def clean_json_feed(records: DataFrame, catalog: DataFrame) -> DataFrame:
+def clean_json_feed(records: DataFrame, catalog: DataFrame, strip_thousands: bool = False) -> DataFrame:
     """Canonical rows from the JSON review feed joined to the clean catalog.
 
     Exact repeats over the eight review fields are removed, records missing
@@ -100,6 +100,10 @@ def clean_json_feed(records: DataFrame, catalog: DataFrame) -> DataFrame:
     vote text is read as a plain integer (else 0), a missing headline becomes
     ``No title`` and a missing verified flag false, residue-polluted records
     are dropped, and the review day is the UTC day of the review time.
+
+    Vote counts written with thousands separators (``1,234``) count as 0 by
+    default, as the feed's consumers have always read them; with
+    ``strip_thousands`` the separators are removed and the count kept.
     """
     distinct_records = records.select(*REVIEW_RECORD_FIELDS).distinct()
     renamed = require_columns(rename_columns(distinct_records, JSON_FEED_RENAMES), JSON_FEED_REQUIRED)
@@ -107,7 +111,7 @@ def clean_json_feed(records: DataFrame, catalog: DataFrame) -> DataFrame:
         "customer_id",
         "product_id",
         cast_rating(F.col("star_rating")).alias("star_rating"),
-        F.coalesce(cast_votes(F.col("helpful_votes")), F.lit(0)).alias("helpful_votes"),
+        F.coalesce(cast_votes(F.col("helpful_votes"), strip_thousands), F.lit(0)).alias("helpful_votes"),
         F.coalesce(F.col("verified_purchase"), F.lit(False)).alias("verified_purchase"),
         F.coalesce(F.col("review_headline"), F.lit(MISSING_HEADLINE)).alias("review_headline"),
         "review_body",

@@ -187,3 +187,11 @@ def test_results_do_not_depend_on_input_partitioning(spark, sf0001):
     one = base.repartition(1)
     many = base.repartition(13)
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_json_feed_thousands_separators_optionally_kept(spark):
+    lines = [review_line(reviewerID="C1", vote="1,234")]
+    catalog = clean_catalog(scan_json_catalog(landed_catalog(spark, catalog_line())))
+    records = scan_json_feed(landed_reviews(spark, *lines))
+    assert clean_json_feed(records, catalog).first().helpful_votes == 0
+    assert clean_json_feed(records, catalog, strip_thousands=True).first().helpful_votes == 1234
