@@ -17,8 +17,10 @@ from revlens.sources.constraints import check_constraints
 from revlens.sources.sinks import write_documents, write_keyed_table
 from revlens.sources.staging import run_folder, stage_table
 
-# Buckets of the stored summary tables (files per table); size to the data.
-DEFAULT_BUCKETS = 8
+def default_buckets(spark: SparkSession) -> int:
+    """Buckets for stored summary tables: the session's shuffle-partition count,
+    which a cluster sizes to its data volume."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 class ConstraintViolation(ValueError):
@@ -38,7 +40,7 @@ def build(
     canonical: DataFrame,
     output_dir: str,
     mode: str = "errorifexists",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     enforce: bool = True,
 ) -> BuildOutputs:
     """Stage ``canonical`` and publish summaries, documents and the index.
@@ -48,6 +50,7 @@ def build(
     constraint violation stops the build before the summaries are written.
     """
     base = output_dir.rstrip("/")
+    buckets = buckets or default_buckets(canonical.sparkSession)
     reviews = stage_table(canonical, path=f"{base}/reviews", mode=mode)
     customers = customer_summary(reviews)
     daily = product_daily(reviews)
@@ -99,8 +102,9 @@ def run_sink_summary_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both summaries stored bucketed by key; returns the stored customer table."""
     base = run_folder(spark, "summary-tables")
     reviews = stage_table(run_canonical_reviews(spark, tables_dir), path=f"{base}/reviews")
-    write_keyed_table(product_daily(reviews), f"{base}/product_daily", "product_id", DEFAULT_BUCKETS)
-    return write_keyed_table(customer_summary(reviews), f"{base}/customer_summary", "customer_id", DEFAULT_BUCKETS)
+    buckets = default_buckets(spark)
+    write_keyed_table(product_daily(reviews), f"{base}/product_daily", "product_id", buckets)
+    return write_keyed_table(customer_summary(reviews), f"{base}/customer_summary", "customer_id", buckets)
 
 
 def run_sink_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
