@@ -190,16 +190,16 @@ b AS (
   UNION ALL SELECT customer_id, 4, four_star, one_star + two_star + three_star + four_star + five_star FROM s
   UNION ALL SELECT customer_id, 5, five_star, one_star + two_star + three_star + four_star + five_star FROM s
 )
-SELECT customer_id, stars, n, round(n / nullif(t, 0), 6) AS share FROM b
+SELECT customer_id, stars, n, n / nullif(t, 0) AS share FROM b
 """
 
 # Verified and not-verified counts and shares per customer.
 VERIFIED_SPLIT_SQL = f"""
 WITH s AS ({CUSTOMER_SUMMARY_SQL})
-SELECT customer_id, 'Verified' AS label, verified_purchase AS n, round(verified_purchase / nullif(total_purchase, 0), 6) AS share FROM s
+SELECT customer_id, 'Verified' AS label, verified_purchase AS n, verified_purchase / nullif(total_purchase, 0) AS share FROM s
 UNION ALL
 SELECT customer_id, 'Not Verified', total_purchase - verified_purchase,
-       round((total_purchase - verified_purchase) / nullif(total_purchase, 0), 6) FROM s
+       (total_purchase - verified_purchase) / nullif(total_purchase, 0) FROM s
 """
 
 # Review count beside helpful votes per customer.

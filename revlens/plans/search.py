@@ -13,6 +13,7 @@ from revlens.functions.expressions import format_date, strip_line_breaks, strip_
 from revlens.operators.joins import MAX_BROADCAST_ROWS
 from revlens.operators.search import (
     DEFAULT_TOP_K,
+    SCORE_DIGITS,
     SearchIndex,
     all_query_terms,
     document_key,
@@ -111,6 +112,11 @@ def _queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_search_input(read_table(spark, tables_dir, "search_requests"))
 
 
+def _reported(scored: DataFrame) -> DataFrame:
+    """Scores as reported: rounded to the places ranking uses."""
+    return scored.select("query_id", "doc_key", F.round("score", SCORE_DIGITS).alias("score"))
+
+
 def run_review_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_documents(spark, tables_dir)
 
@@ -127,7 +133,7 @@ def run_search_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every title match of every distinct request's title query, scored."""
     queries = _queries(spark, tables_dir)
     index, rows = index_for_queries(staged_documents(spark, tables_dir), queries)
-    return search_title(index, queries, rows)
+    return _reported(search_title(index, queries, rows))
 
 
 def run_search_default(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,14 +141,14 @@ def run_search_default(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = read_table(spark, tables_dir, "search_requests")
     queries = split_search_input(requests.where(F.col("search_input").isNull() | (F.col("search_input") == "")))
     index, rows = index_for_queries(staged_documents(spark, tables_dir), queries)
-    return search_title(index, queries, rows)
+    return _reported(search_title(index, queries, rows))
 
 
 def run_search_title_and_body(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every title match of every request, with body keywords added to the score."""
     queries = _queries(spark, tables_dir)
     index, rows = index_for_queries(staged_documents(spark, tables_dir), queries)
-    return search_title_and_body(index, queries, rows)
+    return _reported(search_title_and_body(index, queries, rows))
 
 
 def run_top_k_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,14 +217,14 @@ scored AS (SELECT t.query_id, t.doc_key, t.s + coalesce(b.s, 0) AS score FROM ti
 
 # Title matches (with body boosts) of every distinct request, scored.
 SEARCH_TITLE_AND_BODY_SQL = (
-    "WITH " + _SCORES.replace("__REQUESTS__", SPLIT_SEARCH_INPUT_SQL) + " SELECT query_id, doc_key, round(score, 6) FROM scored"
+    "WITH " + _SCORES.replace("__REQUESTS__", SPLIT_SEARCH_INPUT_SQL) + " SELECT query_id, doc_key, round(score, 6) AS score FROM scored"
 )
 
 # Title-only scores of every distinct request's title query.
 SEARCH_TITLE_SQL = (
     "WITH "
     + _SCORES.replace("__REQUESTS__", f"SELECT query_id, title_query, NULL AS body_query FROM ({SPLIT_SEARCH_INPUT_SQL})")
-    + " SELECT query_id, doc_key, round(score, 6) FROM scored"
+    + " SELECT query_id, doc_key, round(score, 6) AS score FROM scored"
 )
 
 # Title matches of the default search, for null or empty requests.
@@ -229,7 +235,7 @@ SEARCH_DEFAULT_SQL = (
         "SELECT DISTINCT query_id, 'Amazon' AS title_query, NULL AS body_query FROM search_requests "
         "WHERE search_input IS NULL OR search_input = ''",
     )
-    + " SELECT query_id, doc_key, round(score, 6) FROM scored"
+    + " SELECT query_id, doc_key, round(score, 6) AS score FROM scored"
 )
 
 _RANKED = (

@@ -37,7 +37,7 @@ GROUP BY customer_id
 
 # Per-product, per-day mean rating and review count.
 PRODUCT_DAILY_SQL = f"""
-SELECT product_id, review_date, round(avg(star_rating), 6) AS avg_rating, count(star_rating)::INTEGER AS total_reviews
+SELECT product_id, review_date, avg(star_rating) AS avg_rating, count(star_rating)::INTEGER AS total_reviews
 FROM ({CANONICAL_REVIEWS_SQL})
 GROUP BY product_id, review_date
 """

@@ -7,19 +7,11 @@ places.
 
 import pytest
 from helpers import assert_same_rows
-from pyspark.sql import functions as F
 
 from revlens.plans import cleaning, drilldown, moderation, requests, search, steps, summaries
 from revlens.streaming import landing, verdicts
 
 
-def _rounded_scores(fn):
-    def run(spark, tables):
-        return fn(spark, tables).select("query_id", "doc_key", F.round("score", 6))
-
-    return run
-
-
 CONTRACTED = [
     ("clean_catalog", cleaning.run_clean_catalog, cleaning.CLEAN_CATALOG_SQL),
     ("clean_json_feed", cleaning.run_clean_json_feed, cleaning.CLEAN_JSON_FEED_SQL),
@@ -38,9 +30,9 @@ MERGED = [
     ("customer_summary", summaries.run_customer_summary, summaries.CUSTOMER_SUMMARY_SQL),
     ("product_daily", summaries.run_product_daily, summaries.PRODUCT_DAILY_SQL),
     ("review_documents", search.run_review_documents, search.REVIEW_DOCUMENTS_SQL),
-    ("search_title", _rounded_scores(search.run_search_title), search.SEARCH_TITLE_SQL),
-    ("search_default", _rounded_scores(search.run_search_default), search.SEARCH_DEFAULT_SQL),
-    ("search_title_and_body", _rounded_scores(search.run_search_title_and_body), search.SEARCH_TITLE_AND_BODY_SQL),
+    ("search_title", search.run_search_title, search.SEARCH_TITLE_SQL),
+    ("search_default", search.run_search_default, search.SEARCH_DEFAULT_SQL),
+    ("search_title_and_body", search.run_search_title_and_body, search.SEARCH_TITLE_AND_BODY_SQL),
     ("top_k_hits", search.run_top_k_hits, search.TOP_K_HITS_SQL),
     ("search_reviews", search.run_search_reviews, search.SEARCH_REVIEWS_SQL),
     ("sort_results", drilldown.run_sort_results, drilldown.SORT_RESULTS_SQL),
