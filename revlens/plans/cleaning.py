@@ -7,7 +7,7 @@ ignored columns are dropped, so lines differing only in those merge.
 
 Each ``run_*`` function reads the landed tables from a folder and returns the
 plan's result; the ``*_SQL`` constants state the same results in DuckDB SQL
-over the same tables and serve as test references.
+over the same tables; the tests compare each job with its statement.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -178,7 +178,7 @@ def run_catalog_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# DuckDB references over the landed tables, registered as views by name.
+# DuckDB statements of the same results over the landed tables, registered as views by name.
 
 # Catalog lines that are JSON objects, with the three used fields as text.
 CATALOG_RECORDS_SQL = """

@@ -106,7 +106,7 @@ def run_product_trend_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# DuckDB references.
+# DuckDB statements of the same results.
 
 
 def _sort_key_sql(i: int) -> str:

@@ -163,7 +163,7 @@ def run_search_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# DuckDB references.  RE2 and Java agree on this token pattern.
+# DuckDB statements of the same results.  RE2 and Java agree on this token pattern.
 
 _TOKENS = "regexp_extract_all(lower({}), '[\\p{{L}}\\p{{M}}\\p{{N}}_]+(?:[''’.][\\p{{L}}\\p{{M}}\\p{{N}}_]+)*')"
 

@@ -202,7 +202,7 @@ def run_strip_markup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# DuckDB references.
+# DuckDB statements of the same results.
 
 _CATALOG_LINES = """
 SELECT source_file, j->>'$.asin' AS asin, j->>'$.main_cat' AS main_cat, j->>'$.title' AS title

@@ -123,7 +123,7 @@ def run_stream_landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# DuckDB references (batch statements of the final stream results).
+# DuckDB statements of the final stream results (as batch queries).
 
 _LINE_RECORDS_SQL = """
 SELECT received_at, value, j,
