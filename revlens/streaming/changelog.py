@@ -56,19 +56,60 @@ def start_changelog(
     return writer.start()
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
+def read_latest(
+    spark: SparkSession,
+    path: str,
+    keys: list[str],
+    schema: T.StructType,
+    snapshot: str | None = None,
+) -> DataFrame:
     """The current table: each key's row from the latest batch that changed it.
 
+    With ``snapshot`` (written by :func:`compact_changelog`), only batches
+    after the snapshot's last batch are read: the filter on ``batch_id``
+    prunes older batch folders, so the read cost follows recent changes.
     ``row_number() == 1`` per key plans a partial group limit before the
     shuffle, so a key changed in many batches moves one row per map task.
     """
     with_batch = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.IntegerType())])
     rows = spark.read.schema(with_batch).parquet(path)
+    if snapshot:
+        base = spark.read.schema(with_batch).parquet(snapshot)
+        last = base.agg(F.max(BATCH_COLUMN)).first()[0]
+        if last is not None:
+            rows = base.unionByName(rows.where(F.col(BATCH_COLUMN) > F.lit(last)))
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
     latest = rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
     return latest.select(*[f.name for f in schema.fields])
 
 
+def compact_changelog(
+    spark: SparkSession,
+    path: str,
+    keys: list[str],
+    schema: T.StructType,
+    snapshot: str,
+    previous: str | None = None,
+) -> None:
+    """Write the current table to a new ``snapshot`` folder.
+
+    Each row keeps the batch id it came from, so later reads take the
+    snapshot plus only the batches after its newest one.  ``previous`` is an
+    earlier snapshot to build on.  Nothing is deleted: old batch folders stay
+    for audit and are skipped by partition pruning.
+    """
+    with_batch = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.IntegerType())])
+    rows = spark.read.schema(with_batch).parquet(path)
+    if previous:
+        base = spark.read.schema(with_batch).parquet(previous)
+        last = base.agg(F.max(BATCH_COLUMN)).first()[0]
+        if last is not None:
+            rows = base.unionByName(rows.where(F.col(BATCH_COLUMN) > F.lit(last)))
+    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
+    latest = rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+    latest.write.mode("errorifexists").parquet(snapshot)
+
+
 def run_to_completion(updates: DataFrame, path: str, checkpoint: str, keys: list[str]) -> DataFrame:
     """Process everything landed so far, then return the current table."""
     query = start_changelog(updates, path, checkpoint)

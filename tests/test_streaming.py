@@ -100,3 +100,24 @@ def test_first_landings_pass_each_record_once(spark, sf001, scratch):
     passed = spark.read.parquet(out)
     identities = passed.select(*landing.RECORD_IDENTITY)
     assert identities.count() == identities.distinct().count() == len(duck_rows(sf001, landing.STREAM_DEDUP_LINES_SQL))
+
+
+def test_compacted_changelog_reads_the_same_table(spark, sf001, scratch):
+    from revlens.streaming.changelog import compact_changelog
+
+    lines = read_table(spark, sf001, "review_lines")
+    landing_dir = os.path.join(scratch, "landing")
+    changes = os.path.join(scratch, "changes")
+    checkpoint = os.path.join(scratch, "checkpoint")
+    for part in range(2):
+        _land(lines, landing_dir, part)
+    updates = landing.hourly_landing_updates(read_landed_stream(spark, landing_dir, LANDED_REVIEW_LINES, max_files_per_trigger=1))
+    start_changelog(updates, changes, checkpoint).awaitTermination()
+    snapshot = os.path.join(scratch, "snapshot")
+    compact_changelog(spark, changes, landing.HOURLY_KEYS, updates.schema, snapshot)
+    for part in range(2, PARTS):
+        _land(lines, landing_dir, part)
+    start_changelog(updates, changes, checkpoint).awaitTermination()
+    compacted = read_latest(spark, changes, landing.HOURLY_KEYS, updates.schema, snapshot=snapshot)
+    assert spark_rows(compacted) == spark_rows(read_latest(spark, changes, landing.HOURLY_KEYS, updates.schema))
+    assert_same_rows(compacted, sf001, landing.STREAM_HOURLY_LANDING_SQL)
