@@ -71,3 +71,14 @@ def test_lookups_match_ids_exactly_and_ranges_clip(spark, reviews):
     assert [(r.day_index, r.review_date) for r in history] == [(0, D1), (1, D3)]
     ranged = profiles.product_trend_range(profiles.product_trend(daily), requests).collect()
     assert {(r.request_id, r.review_date) for r in ranged} == {(1, D1), (1, D3), (3, D3)}
+
+
+def test_lookups_can_normalise_padded_and_lower_cased_ids(spark, reviews):
+    # Made-up requests naming stored ids in the forms request sources send.
+    requests = spark.createDataFrame([(1, " c1 ", "p2"), (2, "C2", " P2"), (3, None, None)], "request_id long, customer_id string, product_id string")
+    summary = customer_summary(reviews)
+    assert profiles.lookup_customers(summary, requests).select("request_id").collect() == [(2,)]
+    normalised = sorted(r.request_id for r in profiles.lookup_customers(summary, requests, normalize_ids=True).collect())
+    assert normalised == [1, 2]
+    days = profiles.lookup_products(product_daily(reviews), requests, normalize_ids=True).select("request_id").distinct()
+    assert sorted(r.request_id for r in days.collect()) == [1, 2]
