@@ -41,6 +41,9 @@ SEARCH_FIELDS = {"title": "product_title", "body": "review_body"}
 # Decimal places a score is rounded to before ranking, so ties are stable.
 SCORE_DIGITS = 6
 
+# Largest query-term count passed to the index scan as a literal filter.
+MAX_PUSHDOWN_TERMS = 10_000
+
 
 @dataclass(frozen=True)
 class SearchIndex:
@@ -123,14 +126,17 @@ def term_statistics(
 
 
 def write_search_index(index: SearchIndex, path: str, mode: str = "errorifexists") -> None:
-    """Store the index as Parquet, each postings file sorted by (field, term).
+    """Store the index as Parquet, postings range-partitioned and sorted by term.
 
-    Sorted files let a lookup of a few terms skip row groups through the
-    Parquet min/max statistics instead of reading every posting.  Term
-    statistics are computed from the stored postings, not recomputed.
+    Each postings file holds a contiguous range of (field, term, doc_key), so
+    a lookup of a few terms skips whole files and row groups through the
+    Parquet min/max statistics.  The range includes ``doc_key`` so a term in a
+    large share of documents spreads over several files instead of one task.
+    Term statistics are computed from the stored postings, not recomputed.
     """
     base = path.rstrip("/")
-    index.postings.sortWithinPartitions("field", "term").write.mode(mode).parquet(f"{base}/postings")
+    keys = ["field", "term", "doc_key"]
+    index.postings.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode(mode).parquet(f"{base}/postings")
     stored = index.postings.sparkSession.read.parquet(f"{base}/postings")
     stored.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df")).write.mode(mode).parquet(f"{base}/term_stats")
     index.field_stats.write.mode(mode).parquet(f"{base}/field_stats")
@@ -193,11 +199,16 @@ def score_field(
     statistics row, so the query-term count bounds the broadcast side.
     """
     rows = qterms.count() if qterm_rows is None else qterm_rows
-    with_stats = qterms.join(index.term_stats, ["field", "term"]).select(
-        "*", *field_constants(index.field_stats)
-    )
+    postings, term_stats = index.postings, index.term_stats
+    if rows <= MAX_PUSHDOWN_TERMS:
+        # A literal term list reaches the Parquet scan, which skips files and
+        # row groups of a term-sorted index that cannot hold these terms.
+        terms = [r.term for r in qterms.select("term").distinct().collect()]
+        postings = postings.where(F.col("term").isin(terms))
+        term_stats = term_stats.where(F.col("term").isin(terms))
+    with_stats = qterms.join(term_stats, ["field", "term"]).select("*", *field_constants(index.field_stats))
     side = broadcast_if_small(with_stats, rows=rows, max_rows=max_broadcast_rows)
-    matched = index.postings.join(side, ["field", "term"])
+    matched = postings.join(side, ["field", "term"])
     weight = bm25_weight(
         F.col("qtf"), F.col("tf"), F.col("dl"), F.col("df"), F.col("n_docs"), F.col("avgdl")
     )

@@ -55,3 +55,29 @@ def test_top_k_uses_a_partial_group_limit(spark, sf0001):
     result.count()
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_stored_index_lookup_pushes_terms_to_the_scan(spark, sf0001, scratch):
+    import os
+
+    from revlens.operators.search import read_search_index, search_title, term_statistics, write_search_index
+    from revlens.plans.search import load_documents
+
+    path = os.path.join(scratch, "index")
+    write_search_index(term_statistics(load_documents(spark, sf0001)), path)
+    requests = spark.createDataFrame([(1, "red widget")], "query_id long, search_input string")
+    scored = search_title(read_search_index(spark, path), requests_split(requests))
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = plan_of(scored)
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line and "postings" in line]
+    assert pushed and all("In(term, [" in line for line in pushed)
+
+
+def requests_split(requests):
+    from revlens.plans.requests import split_search_input
+
+    return split_search_input(requests)
