@@ -50,6 +50,8 @@ class SearchIndex:
     postings: DataFrame
     term_stats: DataFrame
     field_stats: DataFrame
+    # True when the postings already hold only the terms of one batch of queries.
+    restricted: bool = False
 
 
 def document_key(columns: list[str]) -> Column:
@@ -200,7 +202,7 @@ def score_field(
     """
     rows = qterms.count() if qterm_rows is None else qterm_rows
     postings, term_stats = index.postings, index.term_stats
-    if rows <= MAX_PUSHDOWN_TERMS:
+    if not index.restricted and rows <= MAX_PUSHDOWN_TERMS:
         # A literal term list reaches the Parquet scan, which skips files and
         # row groups of a term-sorted index that cannot hold these terms.
         terms = [r.term for r in qterms.select("term").distinct().collect()]
@@ -265,7 +267,7 @@ def index_for_queries(docs: DataFrame, queries: DataFrame, stage_path: str | Non
     # One row per searchable field: small by construction, so it is computed
     # once and carried as a literal table instead of being re-derived.
     field_stats = docs.sparkSession.createDataFrame(lazy.field_stats.collect(), lazy.field_stats.schema)
-    return SearchIndex(postings, term_stats, field_stats), rows
+    return SearchIndex(postings, term_stats, field_stats, restricted=True), rows
 
 
 def top_k_hits(scored: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
