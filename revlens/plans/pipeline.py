@@ -14,7 +14,8 @@ from revlens.operators.summaries import customer_summary, product_daily
 from revlens.plans.cleaning import run_canonical_reviews
 from revlens.plans.search import build_index, review_documents
 from revlens.sources.constraints import check_constraints
-from revlens.sources.sinks import write_documents, write_keyed_table
+from revlens.sources.schemas import CUSTOMER_SUMMARY, PRODUCT_DAILY
+from revlens.sources.sinks import conform_to_schema, write_documents, write_keyed_table
 from revlens.sources.staging import run_folder, stage_table
 
 def default_buckets(spark: SparkSession) -> int:
@@ -52,8 +53,8 @@ def build(
     base = output_dir.rstrip("/")
     buckets = buckets or default_buckets(canonical.sparkSession)
     reviews = stage_table(canonical, path=f"{base}/reviews", mode=mode)
-    customers = customer_summary(reviews)
-    daily = product_daily(reviews)
+    customers = conform_to_schema(customer_summary(reviews), CUSTOMER_SUMMARY)
+    daily = conform_to_schema(product_daily(reviews), PRODUCT_DAILY)
     report = check_constraints(customers, daily)
     if enforce:
         broken = report.where(F.col("violations") > 0).collect()
@@ -103,8 +104,10 @@ def run_sink_summary_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_folder(spark, "summary-tables")
     reviews = stage_table(run_canonical_reviews(spark, tables_dir), path=f"{base}/reviews")
     buckets = default_buckets(spark)
-    write_keyed_table(product_daily(reviews), f"{base}/product_daily", "product_id", buckets)
-    return write_keyed_table(customer_summary(reviews), f"{base}/customer_summary", "customer_id", buckets)
+    daily = conform_to_schema(product_daily(reviews), PRODUCT_DAILY)
+    write_keyed_table(daily, f"{base}/product_daily", "product_id", buckets)
+    customers = conform_to_schema(customer_summary(reviews), CUSTOMER_SUMMARY)
+    return write_keyed_table(customers, f"{base}/customer_summary", "customer_id", buckets)
 
 
 def run_sink_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Column types that keep ids short enough for an indexed key column.
 CUSTOMER_COLUMN_TYPES = "customer_id VARCHAR(50)"
@@ -88,3 +90,22 @@ def write_keyed_table(
     name = table or f"revlens_{leaf}_{hashlib.md5(path.encode()).hexdigest()[:12]}"
     df.write.mode(mode).option("path", path).bucketBy(buckets, key).sortBy(key).saveAsTable(name)
     return df.sparkSession.table(name)
+
+
+def conform_to_schema(df: DataFrame, schema: T.StructType, defaults: Mapping[str, object] | None = None) -> DataFrame:
+    """Select ``df`` as ``schema``: declared order and types, absent columns filled.
+
+    A column missing from ``df`` takes its value from ``defaults`` (numeric
+    columns default to 0, others to null), as a stored table's column
+    defaults would; present columns are cast to the declared type.
+    """
+    defaults = dict(defaults or {})
+    present = set(df.columns)
+    cols = []
+    for f in schema.fields:
+        if f.name in present:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            fallback = defaults.get(f.name, 0 if isinstance(f.dataType, T.NumericType) else None)
+            cols.append(F.lit(fallback).cast(f.dataType).alias(f.name))
+    return df.select(*cols)

@@ -84,3 +84,14 @@ def test_build_refuses_to_publish_broken_tables(spark, scratch):
                                 "helpful_votes int, verified_purchase boolean, review_headline string, review_body string, review_date date")
     with pytest.raises(ConstraintViolation):
         build(bad, os.path.join(scratch, "bad"))
+
+
+def test_conform_fills_omitted_counters_with_zero(spark):
+    from revlens.sources.schemas import CUSTOMER_SUMMARY
+    from revlens.sources.sinks import conform_to_schema
+
+    # Made-up partial summary rows.
+    partial = spark.createDataFrame([(3, "C1")], "five_star long, customer_id string")
+    row = conform_to_schema(partial, CUSTOMER_SUMMARY).first()
+    assert list(row.asDict()) == [f.name for f in CUSTOMER_SUMMARY.fields]
+    assert (row.customer_id, row.five_star, row.one_star, row.helpful_votes) == ("C1", 3, 0, 0)
