@@ -11,8 +11,8 @@ The search index is three tables:
 
 Term counts combine inside the task holding the document, so building
 postings shuffles only distinct postings; per-term document frequencies
-aggregate with map-side combining.  Statistics cover
-the whole corpus, not just the candidates of a query.
+aggregate with map-side combining.  Statistics cover the whole corpus, not
+just the candidates of a query.
 
 Scoring is BM25 (Robertson and Zaragoza, 2009) with a positive IDF:
 ``ln(1 + (N - df + 0.5) / (df + 0.5)) * tf * (k1 + 1) / (tf + k1 * (1 - b + b * dl / avgdl))``
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.text import tokens
 from revlens.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
+from revlens.sources.staging import stage_table
 
 # BM25 parameters: term-frequency saturation and length normalisation.
 BM25_K1 = 1.2
@@ -257,8 +258,6 @@ def index_for_queries(docs: DataFrame, queries: DataFrame, stage_path: str | Non
     corpus again.  Returns the index and the number of (query, term) rows,
     which bounds every query-side table of the search.
     """
-    from revlens.sources.staging import stage_table
-
     qterms = all_query_terms(queries)
     rows = qterms.count()
     lazy = term_statistics(docs, terms=qterms.select("field", "term"), term_rows=rows)
