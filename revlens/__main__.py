@@ -1,8 +1,8 @@
 """Run one job over a folder of landed tables and write its result as Parquet.
 
-    spark-submit -m revlens customer_summary s3a://bucket/landed s3a://bucket/out/customer_summary
+    python -m revlens customer_summary /data/landed /data/out/customer_summary
 
-or ``python -m revlens JOB TABLES_DIR OUTPUT [--mode overwrite]``.  The
+with ``--mode overwrite`` to replace an earlier result.  The
 session comes from the submitting environment; jobs that stage tables or run
 streams need ``spark.checkpoint.dir`` on shared storage.
 """
