@@ -12,7 +12,7 @@ from revlens.plans import cleaning, drilldown, moderation, requests, search, ste
 from revlens.streaming import landing, verdicts
 
 
-CONTRACTED = [
+KEY_JOBS = [
     ("clean_catalog", cleaning.run_clean_catalog, cleaning.CLEAN_CATALOG_SQL),
     ("clean_json_feed", cleaning.run_clean_json_feed, cleaning.CLEAN_JSON_FEED_SQL),
     ("catalog_conflicts", cleaning.run_catalog_conflicts, cleaning.CATALOG_CONFLICTS_SQL),
@@ -57,9 +57,9 @@ STEPS = [
 ]
 
 
-@pytest.mark.parametrize("name,job,sql", CONTRACTED, ids=[c[0] for c in CONTRACTED])
+@pytest.mark.parametrize("name,job,sql", KEY_JOBS, ids=[c[0] for c in KEY_JOBS])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_contracted_jobs(spark, data_root, scale, name, job, sql):
+def test_key_jobs_on_two_scales(spark, data_root, scale, name, job, sql):
     tables = f"{data_root}/{scale}"
     assert_same_rows(job(spark, tables), tables, sql)
 
@@ -74,7 +74,7 @@ def test_single_steps(spark, odd, name, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)
 
 
-def test_contract_columns(spark, sf0001):
+def test_output_columns(spark, sf0001):
     expected = {
         cleaning.run_clean_catalog: "product_id:string,product_category:string,product_title:string",
         cleaning.run_catalog_conflicts: "product_id:string,records:bigint,variants:bigint",
