@@ -47,14 +47,20 @@ def build(
     """Stage ``canonical`` and publish summaries, documents and the index.
 
     Writes ``reviews/``, ``customer_summary/``, ``product_daily/``,
-    ``documents/`` and ``index/`` under ``output_dir``.  With ``enforce`` a
-    constraint violation stops the build before the summaries are written.
+    ``documents/`` and ``index/`` under ``output_dir``, plus the unpublished
+    summaries the constraints were checked on under ``_checked/``.  With
+    ``enforce`` a constraint violation stops the build before the summaries
+    are published.
     """
     base = output_dir.rstrip("/")
     buckets = buckets or default_buckets(canonical.sparkSession)
     reviews = stage_table(canonical, path=f"{base}/reviews", mode=mode)
-    customers = conform_to_schema(customer_summary(reviews), CUSTOMER_SUMMARY)
-    daily = conform_to_schema(product_daily(reviews), PRODUCT_DAILY)
+    # Summaries are aggregated once and staged: the check and the publish both
+    # read the staged copies instead of re-aggregating every review.
+    customers = stage_table(
+        conform_to_schema(customer_summary(reviews), CUSTOMER_SUMMARY), path=f"{base}/_checked/customer_summary", mode=mode
+    )
+    daily = stage_table(conform_to_schema(product_daily(reviews), PRODUCT_DAILY), path=f"{base}/_checked/product_daily", mode=mode)
     report = check_constraints(customers, daily)
     if enforce:
         broken = report.where(F.col("violations") > 0).collect()
