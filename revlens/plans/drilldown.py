@@ -59,29 +59,41 @@ def run_hits_with_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each picked hit with its author's rating profile."""
     canonical = staged_reviews(spark, tables_dir)
     picks = picked_hits(spark, tables_dir, canonical)
-    return profiles.hits_with_customers(picks, summary_ops.customer_summary(canonical))
+    authors = profiles.reviews_of(canonical, picks, "customer_id")
+    return profiles.hits_with_customers(picks, summary_ops.customer_summary(authors))
 
 
 def run_hits_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily history rows of the products of picked hits."""
     canonical = staged_reviews(spark, tables_dir)
     picks = picked_hits(spark, tables_dir, canonical)
-    return profiles.hits_with_history(picks, summary_ops.product_daily(canonical))
+    picked_products = profiles.reviews_of(canonical, picks, "product_id")
+    return profiles.hits_with_history(picks, summary_ops.product_daily(picked_products))
+
+
+def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "profile_requests")
 
 
 def run_lookup_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    summary = summary_ops.customer_summary(run_canonical_reviews(spark, tables_dir))
-    return profiles.lookup_customers(summary, read_table(spark, tables_dir, "profile_requests"))
+    requests = _requests(spark, tables_dir)
+    reviews = profiles.reviews_of(run_canonical_reviews(spark, tables_dir), requests, "customer_id")
+    return profiles.lookup_customers(summary_ops.customer_summary(reviews), requests)
+
+
+def _requested_daily(spark: SparkSession, tables_dir: str, requests: DataFrame) -> DataFrame:
+    reviews = profiles.reviews_of(run_canonical_reviews(spark, tables_dir), requests, "product_id")
+    return summary_ops.product_daily(reviews)
 
 
 def run_lookup_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    daily = summary_ops.product_daily(run_canonical_reviews(spark, tables_dir))
-    return profiles.lookup_products(daily, read_table(spark, tables_dir, "profile_requests"))
+    requests = _requests(spark, tables_dir)
+    return profiles.lookup_products(_requested_daily(spark, tables_dir, requests), requests)
 
 
 def run_product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    daily = summary_ops.product_daily(run_canonical_reviews(spark, tables_dir))
-    return profiles.product_history(daily, read_table(spark, tables_dir, "profile_requests"))
+    requests = _requests(spark, tables_dir)
+    return profiles.product_history(_requested_daily(spark, tables_dir, requests), requests)
 
 
 def run_rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,8 +113,9 @@ def run_product_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_product_trend_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    trend = profiles.product_trend(summary_ops.product_daily(run_canonical_reviews(spark, tables_dir)))
-    return profiles.product_trend_range(trend, read_table(spark, tables_dir, "profile_requests"))
+    requests = _requests(spark, tables_dir)
+    trend = profiles.product_trend(_requested_daily(spark, tables_dir, requests))
+    return profiles.product_trend_range(trend, requests)
 
 
 # ---------------------------------------------------------------------------
