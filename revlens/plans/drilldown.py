@@ -55,10 +55,15 @@ def run_select_hit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return picked_hits(spark, tables_dir)
 
 
+def staged_picks(spark: SparkSession, tables_dir: str, canonical: DataFrame) -> DataFrame:
+    """Resolved picks, computed once: they feed both the id filter and the final join."""
+    return stage_table(picked_hits(spark, tables_dir, canonical), label="picked-hits")
+
+
 def run_hits_with_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each picked hit with its author's rating profile."""
     canonical = staged_reviews(spark, tables_dir)
-    picks = picked_hits(spark, tables_dir, canonical)
+    picks = staged_picks(spark, tables_dir, canonical)
     authors = profiles.reviews_of(canonical, picks, "customer_id")
     return profiles.hits_with_customers(picks, summary_ops.customer_summary(authors))
 
@@ -66,7 +71,7 @@ def run_hits_with_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_hits_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily history rows of the products of picked hits."""
     canonical = staged_reviews(spark, tables_dir)
-    picks = picked_hits(spark, tables_dir, canonical)
+    picks = staged_picks(spark, tables_dir, canonical)
     picked_products = profiles.reviews_of(canonical, picks, "product_id")
     return profiles.hits_with_history(picks, summary_ops.product_daily(picked_products))
 
