@@ -121,3 +121,23 @@ def test_compacted_changelog_reads_the_same_table(spark, sf001, scratch):
     compacted = read_latest(spark, changes, landing.HOURLY_KEYS, updates.schema, snapshot=snapshot)
     assert spark_rows(compacted) == spark_rows(read_latest(spark, changes, landing.HOURLY_KEYS, updates.schema))
     assert_same_rows(compacted, sf001, landing.STREAM_HOURLY_LANDING_SQL)
+
+
+def test_hourly_landing_with_lateness_bound_matches_when_files_land_in_time_order(spark, sf001, scratch):
+    lines = read_table(spark, sf001, "review_lines")
+    landing_dir = os.path.join(scratch, "landing")
+    bounds = lines.selectExpr("min(received_at) AS lo", "max(received_at) AS hi").first()
+    step = (bounds.hi - bounds.lo) / PARTS
+    for part in range(PARTS):
+        lo = bounds.lo + step * part
+        chunk = lines.where(F.col("received_at") >= F.lit(lo))
+        if part < PARTS - 1:
+            chunk = chunk.where(F.col("received_at") < F.lit(lo + step))
+        chunk.coalesce(1).write.mode("append").parquet(landing_dir)
+    stream = read_landed_stream(spark, landing_dir, LANDED_REVIEW_LINES, max_files_per_trigger=1)
+    updates = landing.hourly_landing_updates(stream, allowed_lateness="2 hours")
+    changes = os.path.join(scratch, "changes")
+    query = start_changelog(updates, changes, os.path.join(scratch, "checkpoint"))
+    query.awaitTermination()
+    assert len(query.recentProgress) >= PARTS
+    assert_same_rows(read_latest(spark, changes, landing.HOURLY_KEYS, updates.schema), sf001, landing.STREAM_HOURLY_LANDING_SQL)
