@@ -4,6 +4,8 @@ The corpus is made up for the tests.
 """
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from revlens.operators.search import search_title_and_body, term_statistics, top_k_hits
@@ -85,3 +87,24 @@ def test_default_search_for_null_or_empty_input(spark):
     out = {r.query_id: (r.title_query, r.body_query) for r in split_search_input(requests).collect()}
     assert out == {1: ("Amazon", None), 2: ("Amazon", None), 3: ("a", "b")}
     assert split_search_input(requests).where(F.col("query_id") == 3).count() == 1
+
+
+input_text = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("ab +é")), max_size=8))
+
+
+def split_rule(text):
+    if text is None or text == "":
+        return ("Amazon", None)
+    if "+" in text:
+        pieces = text.split("+")
+        return (pieces[0], pieces[1])
+    return (text, None)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(input_text, min_size=1, max_size=20))
+def test_split_matches_the_rule_on_random_inputs(spark, texts):
+    # Random search inputs, made up for the test.
+    requests = spark.createDataFrame(list(enumerate(texts)), "query_id long, search_input string")
+    got = {r.query_id: (r.title_query, r.body_query) for r in split_search_input(requests).collect()}
+    assert got == {i: split_rule(t) for i, t in enumerate(texts)}
