@@ -1,8 +1,18 @@
 """The operators applied to whole landed tables: each job takes a session and the tables' folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from revlens.llm import near_texts
+from revlens.llm import mixing, near_texts, quality, secrets, toxicity, urls
+
+#: Hosts and paths to allow or block.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -12,3 +22,45 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def run_near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-copies among all documents, with the one to keep."""
     return near_texts.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def run_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document, as counts and a digest of their places."""
+    return secrets.secret_digest(secrets.find_secrets(_table(spark, tables_dir, "documents").select("doc_id", "text")))
+
+
+def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document go into a mix with target weights per source."""
+    return mixing.mix_sources(_table(spark, tables_dir, "documents"))
+
+
+def run_url_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rule and verdict for every page's address."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urls.judge_urls(_table(spark, tables_dir, "pages"), rules)
+
+
+def _remainder(of: int) -> Column:
+    """Deals documents out to training and held-out rows by a checksum of their id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % of, F.lit(-1))
+
+
+def _training_rows(spark: SparkSession, docs: DataFrame, tables_dir: str, label: str) -> DataFrame:
+    labels = _table(spark, tables_dir, "labels").select("doc_id", F.col(label).alias("label"))
+    return docs.select("doc_id", "text").join(labels, "doc_id")
+
+
+def run_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, from rules learned on three quarters of the labels."""
+    docs, held_out = _table(spark, tables_dir, "documents").select("doc_id", "text"), _remainder(4) == 2
+    model = quality.fit_quality(_training_rows(spark, docs, tables_dir, "quality").where(~held_out))
+    scored = docs.select("doc_id", quality.text_statistics(F.col("text")).alias("statistics")).select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def run_toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned on four fifths of the labels."""
+    docs, held_out = _table(spark, tables_dir, "documents").select("doc_id", "text"), _remainder(5) == 0
+    model = toxicity.fit_toxicity(_training_rows(spark, docs, tables_dir, "toxic").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model)["score"].alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
