@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import mixing, near_texts, quality, secrets, toxicity, urls
+from revlens.llm import benchmarks, mixing, near_texts, passages, quality, secrets, toxicity, urls
 
 #: Hosts and paths to allow or block.
 URL_RULES = [
@@ -64,3 +64,13 @@ def run_toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(_training_rows(spark, docs, tables_dir, "toxic").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model)["score"].alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def run_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents, with their places."""
+    return benchmarks.benchmark_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with passages that an earlier document has, and the lines they take up."""
+    return passages.repeated_passages(_table(spark, tables_dir, "documents"))
