@@ -1,9 +1,11 @@
 """The operators applied to whole landed tables: each job takes a session and the tables' folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import benchmarks, mixing, near_texts, passages, quality, secrets, toxicity, urls
+from revlens.llm import benchmarks, language_model, mixing, near_texts, passages, quality, secrets, toxicity, urls, vectors
 
 #: Hosts and paths to allow or block.
 URL_RULES = [
@@ -74,3 +76,19 @@ def run_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with passages that an earlier document has, and the lines they take up."""
     return passages.repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def run_near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-copies among all embeddings, with the one to keep."""
+    return vectors.near_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def run_text_probabilities(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """The log10 probability of every document, learned from four fifths of them.
+
+    ``vocabulary_path`` defaults to the 32,000-piece vocabulary in the folder
+    that TOKENIZER_DIR names.
+    """
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    scored = language_model.score_texts(_table(spark, tables_dir, "documents"), _remainder(5) != 1, path)
+    return scored.withColumn("held_out", ~F.col("training")).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
