@@ -95,6 +95,8 @@ def banded_alignment(item: np.ndarray, text: np.ndarray, band: int) -> tuple[int
 
 def _candidates(grams: np.ndarray, index: PassageIndex, table: np.ndarray) -> np.ndarray:
     """(item, first diagonal) of the bands that share enough q-grams with an item."""
+    if not len(index.grams):
+        return np.zeros((0, 2), int)
     at = np.flatnonzero(table[_slots(grams)])
     first, last = np.searchsorted(index.grams, grams[at]), np.searchsorted(index.grams, grams[at], side="right")
     times = last - first
@@ -156,17 +158,30 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: float =
     looked for.  The benchmark is sent to the tasks in blocks of about
     ``block_bytes``; each block is held against all documents.
     """
+    texts, out = docs.select("doc_id", "text"), None
+    for find in _finders(benchmark, edit_rate, least_letters, block_bytes):
+        found = texts.select("doc_id", F.explode(find(F.col("text"))).alias("found")).select("doc_id", "found.*")
+        out = found if out is None else out.union(found)
+    return out
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.08, least_letters: int = 20, block_bytes: int = 2 << 20) -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark item, exactly or with few changes; null texts stay."""
+    for find in _finders(benchmark, edit_rate, least_letters, block_bytes):
+        docs = docs.where(F.size(find(F.col("text"))) == 0)
+    return docs
+
+
+def _finders(benchmark: DataFrame, edit_rate: float, least_letters: int, block_bytes: int) -> list:
+    """One column function per block of the benchmark; each lists the passages in a text."""
     items = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
     blocks = 1 + int(items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]) // block_bytes
-    texts, results = docs.select("doc_id", "text"), []
+    finders = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
-        index = docs.sparkSession.sparkContext.broadcast(PassageIndex.build([tuple(r) for r in rows], edit_rate, least_letters))
-        results.append(texts.select("doc_id", F.explode(_finder(index)(F.col("text"))).alias("found")).select("doc_id", "found.*"))
-    out = results[0]
-    for more in results[1:]:
-        out = out.union(more)
-    return out
+        index = PassageIndex.build([tuple(r) for r in rows], edit_rate, least_letters)
+        finders.append(_finder(benchmark.sparkSession.sparkContext.broadcast(index)))
+    return finders
 
 
 def _finder(index):

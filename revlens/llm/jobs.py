@@ -60,11 +60,16 @@ def run_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
+def toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> toxicity.ToxicityModel:
+    """Learned from the labels of four fifths of ``docs``."""
+    return toxicity.fit_toxicity(_training_rows(spark, docs, tables_dir, "toxic").where(_remainder(5) != 0))
+
+
 def run_toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document, learned on four fifths of the labels."""
-    docs, held_out = _table(spark, tables_dir, "documents").select("doc_id", "text"), _remainder(5) == 0
-    model = toxicity.fit_toxicity(_training_rows(spark, docs, tables_dir, "toxic").where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model)["score"].alias("score"))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity_model(spark, docs, tables_dir)
+    scored = docs.select("doc_id", (_remainder(5) == 0).alias("held_out"), toxicity.toxicity(F.col("text"), model)["score"].alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

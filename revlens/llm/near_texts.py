@@ -198,3 +198,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = classes.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("digest", F.coalesce("component", "doc_id").alias("class_id"))
     component = F.coalesce("class_id", "doc_id")
     return sketched.join(classes, "digest", "left").select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
+
+
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` without the documents that are near copies of one with a smaller ``doc_id``; null ids stay."""
+    dropped = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

@@ -12,51 +12,49 @@ from revlens.llm.blocks import meeting, pair_blocks, sorted_groups, spanning_lin
 from revlens.llm.components import connected_components
 from revlens.sources.staging import stage_table
 
-#: Caps that two vectors at the least cosine have in common on average.
-SHARED_CAPS = 12
+#: Independent sets of directions, and caps that each vector lies in per set.
+CODES, CAPS = 2, 32
 
 
 class CapFilters:
-    """Directions made of one codeword per block of coordinates, with the cap height that a vector must reach.
+    """Directions made of one codeword per block of coordinates; a vector lies in the caps around the closest ones.
 
     With b codewords for each of four blocks there are b ** 4 directions, yet
-    those near a vector are found from the 4 * b block products alone.  The
-    height grows with the number of vectors, so that a cap holds few vectors
-    that aren't close, and the codewords grow with it, so that close vectors
-    still share ``SHARED_CAPS`` caps.
+    those closest to a vector are found from the products of halves alone.
+    Each vector's caps are just so high that it lies in ``CAPS`` of them per
+    set, so that none is left without.  The directions grow with the number of
+    vectors: two vectors that aren't close rarely share a cap at any size,
+    while close ones prefer the same directions.
     """
 
-    def __init__(self, dim: int, vectors: int, cosine: float):
-        share = min(0.05, 0.25 / max(vectors, 1))
-        heights = np.linspace(0, 1, 20_001)[1:-1]
-        density = (1 - heights**2) ** ((dim - 3) / 2) if dim > 3 else np.ones_like(heights)
-        tail = np.cumsum(density[::-1])[::-1] / density.sum() / 2
-        self.height = float(heights[min(int(np.searchsorted(-tail, -share)), len(heights) - 1)])
-        typical = self.height + (1 - self.height**2) / (max(dim, 4) * self.height)
-        short = (self.height - cosine * typical) / math.sqrt((1 - cosine**2) * (1 - typical**2) / max(dim - 1, 1))
-        both = 0.5 * math.erfc(short / math.sqrt(2))
-        blocks = min(4, dim)
-        codewords = math.ceil((SHARED_CAPS / both / share) ** (1 / blocks))
-        random = np.random.default_rng(11)
-        self.rotation = np.linalg.qr(random.normal(size=(dim, dim)))[0]
-        self.codes = []
-        for part in np.array_split(np.arange(dim), blocks):
-            code = random.normal(size=(codewords, len(part)))
-            self.codes.append((part, (code / np.linalg.norm(code, axis=1, keepdims=True) * math.sqrt(len(part) / dim)).T))
-        self.codewords = codewords
-
-    def caps(self, units: np.ndarray) -> list[np.ndarray]:
-        """For each unit vector the numbers of all directions whose product with it reaches the height."""
-        turned = units @ self.rotation
-        products = [turned[:, part] @ code for part, code in self.codes]
-        found, size = [], self.codewords
-        for row in zip(*products):
-            left = row[0] if len(row) < 2 else np.add.outer(row[0], row[1]).ravel()
-            right = np.zeros(1) if len(row) < 3 else row[2] if len(row) < 4 else np.add.outer(row[2], row[3]).ravel()
-            i, j = np.flatnonzero(left >= self.height - right.max()), np.flatnonzero(right >= self.height - left.max())
-            a, b = np.nonzero(np.add.outer(left[i], right[j]) >= self.height)
-            found.append(np.sort(i[a] * size ** max(0, len(row) - 2) + j[b]))
-        return found
+    def __init__(self, dim: int, vectors: int):
+        self.blocks = min(4, dim)
+        self.codewords = max(8, math.ceil((10 * CAPS * max(vectors, 1)) ** (1 / self.blocks)))
+        self.sets = []
+        for seed in range(CODES):
+            random = np.random.default_rng(seed)
+            rotation, codes = np.linalg.qr(random.normal(size=(dim, dim)))[0], []
+            for part in np.array_split(np.arange(dim), self.blocks):
+                code = random.normal(size=(self.codewords, len(part)))
+                codes.append(rotation[:, part] @ (code / np.linalg.norm(code, axis=1, keepdims=True) * math.sqrt(len(part) / dim)).T)
+            self.sets.append(codes)
+
+    def caps(self, units: np.ndarray) -> np.ndarray:
+        """The numbers of each unit vector's caps, sorted."""
+        found = []
+        for number, codes in enumerate(self.sets):
+            products = [units @ code for code in codes]
+            halves = []
+            for half in (products[:2], products[2:] or [np.zeros((len(units), 1))]):
+                sums = half[0] if len(half) < 2 else (half[0][:, :, None] + half[1][:, None, :]).reshape(len(units), -1)
+                best = np.argpartition(-sums, min(CAPS, sums.shape[1]) - 1, axis=1)[:, :CAPS]
+                halves.append((best, np.take_along_axis(sums, best, axis=1)))
+            (left, a), (right, b) = halves
+            sums = (a[:, :, None] + b[:, None, :]).reshape(len(units), -1)
+            best = np.argpartition(-sums, min(CAPS, sums.shape[1]) - 1, axis=1)[:, :CAPS]
+            direction = np.take_along_axis(left, best // right.shape[1], axis=1) * self.codewords**2 + np.take_along_axis(right, best % right.shape[1], axis=1)
+            found.append(direction * CODES + number)
+        return np.sort(np.concatenate(found, axis=1), axis=1)
 
 
 def _unit_vectors(column: pa.Array) -> list[np.ndarray | None]:
@@ -88,7 +86,7 @@ def _cap_batches(batches, filters: dict[int, CapFilters]):
             for first in range(0, rows.num_rows, 256):
                 part = rows.slice(first, 256)
                 units = np.frombuffer(b"".join(part.column("unit").to_pylist())).reshape(-1, dim)
-                caps = [c * 65_536 + dim for c in filters[dim].caps(units)]
+                caps = list(filters[dim].caps(units) * 65_536 + dim)
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("id", "copies", "unit")), pa.array(caps, pa.list_(pa.int64()))], ["id", "copies", "unit", "caps"])
 
 
@@ -99,9 +97,10 @@ def _link_batches(batches, cosine: float):
     """
     for cell in sorted_groups(batches, ["cap", "lo", "hi"]):
         units = np.frombuffer(b"".join(cell.column("unit").to_pylist())).reshape(cell.num_rows, -1)
-        linked = meeting(cell) & (units @ units.T >= cosine)
-        if not linked.any():
+        close = units @ units.T >= cosine
+        if np.count_nonzero(close) <= len(units):  # each with itself
             continue
+        linked = meeting(cell) & close
         caps, cap = cell.column("caps").combine_chunks(), cell.column("cap")[0].as_py()
         owner, value = np.repeat(np.arange(len(caps)), caps.value_lengths().to_numpy()), caps.flatten().to_numpy()
         _, value, owner = *np.unique(value[value < cap], return_inverse=True), owner[value < cap]
@@ -136,7 +135,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, block: int = 512) -> D
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
     rows = stage_table(rows.mapInArrow(_class_batches, "vec_id long, digest binary, dim int, unit binary"), label="units")
     classes = rows.where("digest IS NOT NULL").groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("dim").alias("dim"), F.first("unit").alias("unit"))
-    filters = {r["dim"]: CapFilters(r["dim"], r["count"], cosine) for r in rows.where("dim IS NOT NULL").groupBy("dim").count().collect()}
+    filters = {r["dim"]: CapFilters(r["dim"], r["count"]) for r in rows.where("dim IS NOT NULL").groupBy("dim").count().collect()}
     capped = stage_table(classes.select("id", "copies", "dim", "unit").mapInArrow(lambda b: _cap_batches(b, filters), "id long, copies long, unit binary, caps array<long>"), label="caps")
 
     shared = capped.select("id", F.explode("caps").alias("cap"))
