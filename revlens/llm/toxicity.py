@@ -162,8 +162,9 @@ def fit_toxicity(labelled: DataFrame, most_rows: int = 20_000, least_z: float =
     counts = sample.where("NOT late").select("text", "label").mapInArrow(_presence_batches, "part long, clean long, toxic long").groupBy("part").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic >= 3 AND part <> 0")
     share = (F.col("clean") + F.col("toxic")) / (clean + toxic)
     in_toxic, in_clean = F.col("toxic") + prior * share, F.col("clean") + prior * share
-    odds = F.log(in_toxic / (toxic + prior - in_toxic + 1)) - F.log(in_clean / (clean + prior - in_clean + 1))
-    known = counts.withColumns({"odds": odds, "z": odds / F.sqrt(1 / in_toxic + 1 / in_clean)}).where(F.col("z") >= least_z).select("part", "odds").toPandas()
+    not_toxic, not_clean = toxic + prior - in_toxic + 1, clean + prior - in_clean + 1
+    odds = F.log(in_toxic / not_toxic) - F.log(in_clean / not_clean)
+    known = counts.withColumns({"odds": odds, "z": odds / F.sqrt(1 / in_toxic + 1 / not_toxic + 1 / in_clean + 1 / not_clean)}).where(F.col("z") >= least_z).select("part", "odds").toPandas()
     parts = known["part"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(parts)
     model = ToxicityModel(parts[order], known["odds"].to_numpy(float)[order])
