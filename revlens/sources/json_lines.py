@@ -1,37 +1,32 @@
 """Parse landed JSON-lines text into typed records.
 
-A landed line is kept as text in a ``value`` column.  Parsing uses
-``from_json`` with a declared schema plus a corrupt-record column, so a line
-that is not a JSON object of the declared shape (truncated, empty, invalid,
-an array or a bare scalar) is recognised without a separate validation pass
-and without Python.
+A landed line is kept as text in a ``value`` column.  Whether it is a JSON
+object and what its fields hold are two questions: an object with a field of
+the wrong type is still a record, with that field null.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CORRUPT = "_corrupt_line"
+_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
 
 
 def parse_json_column(value: Column, schema: T.StructType) -> Column:
-    """Parse ``value`` into a struct of ``schema`` plus a corrupt-line marker.
+    """Parse ``value`` into a struct of ``schema``; missing and mistyped fields are null."""
+    return F.from_json(value, schema, _OPTIONS)
 
-    The struct's ``_corrupt_line`` field holds the raw text when the line is
-    not a well-formed JSON object matching ``schema``; a null line or empty
-    text parses to a null struct.
-    """
-    with_marker = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
-    return F.from_json(
-        value,
-        with_marker,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"},
-    )
 
+def is_json_object(value: Column, schema: T.StructType) -> Column:
+    """True where ``value`` is one JSON object and nothing else.
 
-def is_record(parsed: Column) -> Column:
-    """True where ``parsed`` (from :func:`parse_json_column`) holds a JSON object."""
-    return parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
+    In brackets, such a line is an array of one object; text after the object
+    makes the array invalid or longer.  Fields are read as text, which takes
+    values of every type.
+    """
+    as_text = T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in schema]))
+    only = F.from_json(F.concat(F.lit("["), value, F.lit("]")), as_text, _OPTIONS)
+    return F.coalesce((F.size(only) == 1) & F.get(only, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def parse_json_lines(
@@ -52,11 +47,11 @@ def parse_json_lines(
     # The one-element inline is a barrier for predicate pushdown: without it
     # the optimizer substitutes the parse into every pushed-down filter term
     # and parses each line once per term instead of once.
-    once = lines.select(*keep, F.inline_outer(F.array(F.struct(parsed.alias("_rec")))))
+    once = lines.select(*keep, F.inline_outer(F.array(F.struct(parsed.alias("_rec"), is_json_object(F.col(value_col), schema).alias("_is_record")))))
     out = once.select(
         *keep,
         *[F.col("_rec").getField(f.name).alias(f.name) for f in schema.fields],
-        is_record(F.col("_rec")).alias("is_record"),
+        F.col("_is_record").alias("is_record"),
     )
     if keep_malformed:
         return out

@@ -88,7 +88,8 @@ def write_keyed_table(
     """
     leaf = path.rstrip("/").split("/")[-1].replace("-", "_")
     name = table or f"revlens_{leaf}_{hashlib.md5(path.encode()).hexdigest()[:12]}"
-    df.write.mode(mode).option("path", path).bucketBy(buckets, key).sortBy(key).saveAsTable(name)
+    dealt = df.repartition(buckets, key)  # one task, hence one file, per bucket
+    dealt.write.mode(mode).option("path", path).bucketBy(buckets, key).sortBy(key).saveAsTable(name)
     return df.sparkSession.table(name)
 
 

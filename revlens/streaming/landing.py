@@ -17,13 +17,14 @@ ignored.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revlens.functions.expressions import utc_date
 from revlens.sources.json_lines import parse_json_lines
 from revlens.sources.schemas import LANDED_REVIEW_LINES, REVIEW_RECORD
 from revlens.sources.staging import run_folder
 from revlens.streaming.changelog import run_to_completion
-from revlens.streaming.sources import read_landed_stream
+from revlens.streaming.sources import read_table_stream
 
 # Identity of a delivered review record, in output order.
 RECORD_IDENTITY = ["asin", "reviewerID", "overall", "reviewText", "summary", "unixReviewTime", "verified", "vote"]
@@ -33,8 +34,12 @@ LAG_KEYS = ["landing_date"]
 _SECONDS_PER_HOUR = 3600.0
 
 
-def _records(lines: DataFrame, keep_malformed: bool = False) -> DataFrame:
-    return parse_json_lines(lines, REVIEW_RECORD, keep=("received_at",), keep_malformed=keep_malformed)
+# Review times may be written with a fraction, as in 1462320000.0.
+_TIMED_RECORD = T.StructType([T.StructField(f.name, T.DoubleType()) if f.name == "unixReviewTime" else f for f in REVIEW_RECORD])
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    return parse_json_lines(lines, REVIEW_RECORD, keep=("received_at",))
 
 
 def first_landings(lines: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
@@ -79,11 +84,11 @@ def hourly_landing_updates(lines: DataFrame, allowed_lateness: str | None = None
 def landing_lag_updates(lines: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
     """Per UTC landing day: lines, malformed lines, timed lines and lag in hours.
 
-    A line is malformed when it is not a JSON object of the record's shape;
-    it is timed when its record carries a review time.  The lag is landing
+    A line is malformed when it is not a JSON object; it is timed when its
+    record carries a numeric review time.  The lag is landing
     time minus review time.
     """
-    records = _records(lines, keep_malformed=True)
+    records = parse_json_lines(lines, _TIMED_RECORD, keep=("received_at",), keep_malformed=True)
     if allowed_lateness:
         records = records.withWatermark("received_at", allowed_lateness)
     lag = (F.unix_micros("received_at") / F.lit(1e6) - F.col("unixReviewTime")) / F.lit(_SECONDS_PER_HOUR)
@@ -98,26 +103,27 @@ def landing_lag_updates(lines: DataFrame, allowed_lateness: str | None = None) -
     )
 
 
-def _landed_lines(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return read_landed_stream(
-        spark, tables_dir, LANDED_REVIEW_LINES, file_glob="review_lines.parquet", max_files_per_trigger=max_files_per_trigger
-    )
+def _landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table_stream(spark, tables_dir, "review_lines", LANDED_REVIEW_LINES)
 
 
-def run_stream_dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = run_folder(spark, "stream-dedup-lines")
+def run_stream_dedup_lines(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Distinct landed records.  A second call with the same ``run_dir`` reads only what landed since."""
+    run = run_dir or run_folder(spark, "stream-dedup-lines")
     updates = distinct_record_updates(_landed_lines(spark, tables_dir))
     return run_to_completion(updates, f"{run}/changes", f"{run}/checkpoint", RECORD_IDENTITY)
 
 
-def run_stream_hourly_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = run_folder(spark, "stream-hourly-landing")
+def run_stream_hourly_landing(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Lines and ratings per product and landing hour; ``run_dir`` as for distinct records."""
+    run = run_dir or run_folder(spark, "stream-hourly-landing")
     updates = hourly_landing_updates(_landed_lines(spark, tables_dir))
     return run_to_completion(updates, f"{run}/changes", f"{run}/checkpoint", HOURLY_KEYS)
 
 
-def run_stream_landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = run_folder(spark, "stream-landing-lag")
+def run_stream_landing_lag(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Volume and delay per landing day; ``run_dir`` as for distinct records."""
+    run = run_dir or run_folder(spark, "stream-landing-lag")
     updates = landing_lag_updates(_landed_lines(spark, tables_dir))
     return run_to_completion(updates, f"{run}/changes", f"{run}/checkpoint", LAG_KEYS)
 
@@ -127,10 +133,7 @@ def run_stream_landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _LINE_RECORDS_SQL = """
 SELECT received_at, value, j,
-       j IS NOT NULL AND json_type(j) = 'OBJECT'
-         AND coalesce(json_type(j->'$.overall'), 'NULL') IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT')
-         AND coalesce(json_type(j->'$.unixReviewTime'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
-         AND coalesce(json_type(j->'$.verified'), 'NULL') IN ('NULL', 'BOOLEAN') AS is_record
+       j IS NOT NULL AND json_type(j) = 'OBJECT' AS is_record
 FROM (SELECT received_at, value, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM review_lines)
 """
 

@@ -27,3 +27,19 @@ def read_landed_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def read_table_stream(
+    spark: SparkSession, tables_dir: str, table: str, schema: T.StructType, max_files_per_trigger: int | None = 1000
+) -> DataFrame:
+    """A streaming DataFrame over the landed table ``<table>.parquet`` of ``tables_dir``.
+
+    A table that is a folder is followed as new files land in it.  The file
+    source doesn't take a single file, so for such a table the folder above
+    is read with a filter on the file's name.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{table}.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return read_landed_stream(spark, path.toString(), schema, max_files_per_trigger=max_files_per_trigger)
+    return read_landed_stream(spark, tables_dir, schema, f"{table}.parquet", max_files_per_trigger)

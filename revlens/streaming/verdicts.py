@@ -14,7 +14,7 @@ from revlens.operators.moderation import verdict_order
 from revlens.sources.schemas import REVIEW_FLAGS
 from revlens.sources.staging import run_folder
 from revlens.streaming.changelog import run_to_completion
-from revlens.streaming.sources import read_landed_stream
+from revlens.streaming.sources import read_table_stream
 
 
 def verdict_updates(flags: DataFrame) -> DataFrame:
@@ -30,7 +30,8 @@ def verdict_updates(flags: DataFrame) -> DataFrame:
     )
 
 
-def run_stream_flag_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = run_folder(spark, "stream-flag-verdicts")
-    flags = read_landed_stream(spark, tables_dir, REVIEW_FLAGS, file_glob="review_flags.parquet")
+def run_stream_flag_verdicts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Current verdicts.  A second call with the same ``run_dir`` reads only what landed since."""
+    run = run_dir or run_folder(spark, "stream-flag-verdicts")
+    flags = read_table_stream(spark, tables_dir, "review_flags", REVIEW_FLAGS)
     return run_to_completion(verdict_updates(flags), f"{run}/changes", f"{run}/checkpoint", ["review_id"])

@@ -141,3 +141,16 @@ def test_hourly_landing_with_lateness_bound_matches_when_files_land_in_time_orde
     query.awaitTermination()
     assert len(query.recentProgress) >= PARTS
     assert_same_rows(read_latest(spark, changes, landing.HOURLY_KEYS, updates.schema), sf001, landing.STREAM_HOURLY_LANDING_SQL)
+
+
+def test_streams_follow_folder_tables_and_resume(spark, sf0001, scratch):
+    lines = spark.read.parquet(f"{sf0001}/review_lines.parquet")
+    half = F.pmod(F.xxhash64("value", "received_at"), F.lit(2))
+    lines.where(half == 0).write.parquet(f"{scratch}/review_lines.parquet")
+    first = landing.run_stream_landing_lag(spark, scratch, f"{scratch}/run").agg(F.sum("lines")).first()[0]
+    lines.where(half == 1).write.mode("append").parquet(f"{scratch}/review_lines.parquet")
+    again = landing.run_stream_landing_lag(spark, scratch, f"{scratch}/run")
+    whole = landing.run_stream_landing_lag(spark, sf0001)
+    assert 0 < first < lines.count()
+    assert again.agg(F.sum("lines")).first()[0] == lines.count()
+    assert spark_rows(again) == spark_rows(whole)
