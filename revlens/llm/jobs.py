@@ -47,22 +47,23 @@ def _remainder(of: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % of, F.lit(-1))
 
 
-def _training_rows(spark: SparkSession, docs: DataFrame, tables_dir: str, label: str) -> DataFrame:
-    labels = _table(spark, tables_dir, "labels").select("doc_id", F.col(label).alias("label"))
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+def _training_rows(spark: SparkSession, docs: DataFrame, tables_dir: str, label: str, training: Column, most_rows: int = 20_000) -> DataFrame:
+    """Labelled texts for a classifier: at most ``most_rows``, the first by a hash of their id."""
+    labels = _table(spark, tables_dir, "labels").select("doc_id", F.col(label).alias("label")).where(training & F.col("label").isNotNull())
+    return docs.select("doc_id", "text").join(F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)), "doc_id")
 
 
 def run_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for every document, from rules learned on three quarters of the labels."""
     docs, held_out = _table(spark, tables_dir, "documents").select("doc_id", "text"), _remainder(4) == 2
-    model = quality.fit_quality(_training_rows(spark, docs, tables_dir, "quality").where(~held_out))
+    model = quality.fit_quality(_training_rows(spark, docs, tables_dir, "quality", ~held_out))
     scored = docs.select("doc_id", quality.text_statistics(F.col("text")).alias("statistics")).select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> toxicity.ToxicityModel:
     """Learned from the labels of four fifths of ``docs``."""
-    return toxicity.fit_toxicity(_training_rows(spark, docs, tables_dir, "toxic").where(_remainder(5) != 0))
+    return toxicity.fit_toxicity(_training_rows(spark, docs, tables_dir, "toxic", _remainder(5) != 0))
 
 
 def run_toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

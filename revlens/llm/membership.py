@@ -1,32 +1,26 @@
 """Finding the rows that a set of ids concerns without moving the others."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SLOTS = 1 << 26
 
 
-def possible_members(ids: DataFrame) -> Column:
-    """A condition on the column of the same name that holds for all of ``ids`` and for few others.
+def split_members(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` that may have one of ``ids``, and those that surely have none.
 
-    ``ids`` has one column.  Each id marks one of ``SLOTS`` bits, so the marks
-    take 8 MB however many ids there are; with very many, more others pass.
-    Rows that fail need not be shuffled to a join with ``ids``.  Nulls fail.
+    ``ids`` has one column, which ``rows`` has too.  Each id marks one of
+    ``SLOTS`` bits, so the marks that go to every task take 8 MB however many
+    ids there are; with very many, more other rows get into the first part.
+    The second part need not be shuffled to a join.  Rows with a null id are
+    in the second part.
     """
     name = ids.columns[0]
-    slot = F.pmod(F.xxhash64(F.col(name).cast("long")), F.lit(SLOTS))
-    marked = ids.where(F.col(name).isNotNull()).select((slot + 1).alias("slot"))  # the bitmap functions count from 1
-    marked = marked.groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
-    bits = np.zeros(SLOTS // 8, np.uint8)
-    for bucket, marks in marked.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot"))).collect():
-        at = max(bucket - 1, 0) * len(marks)
-        bits[at : at + len(marks)] |= np.frombuffer(marks, np.uint8)
-    shared = ids.sparkSession.sparkContext.broadcast(bits)
-
-    def is_marked(slots: pa.Array) -> pa.Array:
-        slots = slots.to_numpy(zero_copy_only=False)
-        return pa.array((shared.value[slots >> 3] >> (slots & 7)) & 1 == 1)
-
-    return F.col(name).isNotNull() & F.arrow_udf(is_marked, "boolean")(slot)
+    slot = F.pmod(F.xxhash64(F.col(name).cast("long")), F.lit(SLOTS)) + 1  # the bitmap functions count from 1
+    marks = ids.where(F.col(name).isNotNull()).select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("__bucket"))
+    marks = marks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("__marks"))
+    joined = rows.join(F.broadcast(marks), F.bitmap_bucket_number(slot) == F.col("__bucket"), "left")
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("__marks", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.col(name).isNotNull() & F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    return joined.where(marked).select(*rows.columns), joined.where(~marked).select(*rows.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm.blocks import meeting, pair_blocks, sorted_groups, spanning_links
 from revlens.llm.components import connected_components
-from revlens.llm.membership import possible_members
+from revlens.llm.membership import split_members
 from revlens.llm.texts import Words, mix, text_slices
 from revlens.sources.staging import stage_table
 
@@ -182,7 +182,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     pairs = stage_table(buckets.where("a < b").select("a", "b").distinct(), label="candidates")
     wanted = stage_table(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), label="wanted")
-    needed = stage_table(texts.where(possible_members(wanted)).join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), label="texts")
+    needed = stage_table(split_members(texts, wanted)[0].join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), label="texts")
     links = _confirmed(pairs, needed)
 
     found = connected_components(links)
@@ -204,5 +204,5 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that are near copies of one with a smaller ``doc_id``; null ids stay."""
     dropped = stage_table(near_duplicates(docs).where("NOT kept").select("doc_id").distinct(), label="dropped")
-    perhaps = possible_members(dropped)
-    return docs.where(~perhaps).union(docs.where(perhaps).join(dropped, "doc_id", "left_anti").select(*docs.columns))
+    perhaps, others = split_members(docs, dropped)
+    return others.union(perhaps.join(dropped, "doc_id", "left_anti").select(*docs.columns))

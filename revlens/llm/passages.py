@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.membership import possible_members
+from revlens.llm.membership import split_members
 from revlens.llm.texts import Words, mix, text_slices
 from revlens.sources.staging import stage_table
 
@@ -156,11 +156,11 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) ->
     included, are kept unchanged.
     """
     found = stage_table(repeated_passages(docs, least_words).select("doc_id", "lines"), label="repeated-lines")
-    perhaps = possible_members(found.select("doc_id"))
+    perhaps, others = split_members(docs, found.select("doc_id"))
     found = found.select(F.col("doc_id").alias("__doc"), F.col("lines").alias("__gone"))
-    joined = docs.where(perhaps).join(found, F.col("doc_id") == F.col("__doc"), "left")
+    joined = perhaps.join(found, F.col("doc_id") == F.col("__doc"), "left")
     changed = joined.where("__gone IS NOT NULL").withColumn("text", F.arrow_udf(_without_lines, "string")("text", "__gone"))
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    same = docs.where(~perhaps).union(joined.where("__gone IS NULL").select(*docs.columns))
+    same = others.union(joined.where("__gone IS NULL").select(*docs.columns))
     return same.union(changed.where(F.trim("text") != "").select(*docs.columns))
