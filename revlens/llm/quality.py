@@ -69,7 +69,7 @@ def fit_quality(labelled: DataFrame, most_rows: int = 20_000, trees: int = 12, d
     rows = labelled.where("label IN (0, 1)").select("doc_id", "text", F.col("label").cast("double").alias("label"))
     chosen = rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows).distinct()
     sample = rows.join(chosen, "doc_id", "left_semi").select("label", text_statistics(F.col("text")).alias("statistics"))
-    sample = stage_table(sample, label="quality-sample")
+    sample = stage_table(sample, label="quality-sample").coalesce(2)  # a few MB at most, read once per step of the fits
     ones, n = sample.agg(F.coalesce(F.sum("label"), F.lit(0.0)), F.count("*")).first()
     if ones in (0, n):
         p = ones / n if n else 0.5
