@@ -193,7 +193,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     near = connected_components(agreeing).select(F.col("id").alias("doc_id"), F.col("component").alias("near"))
     near = near.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     cells = pair_blocks(stage_table(near.join(needed, "doc_id"), label="open-texts"), "near", "doc_id", 128)
-    links = links.union(stage_table(cells.mapInArrow(_linking_batches, "a long, b long"), label="near-links"))
+    links = found.select("component", "id").union(stage_table(cells.mapInArrow(_linking_batches, "a long, b long"), label="near-links"))
 
     found = connected_components(links)
     classes = classes.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("digest", F.coalesce("component", "doc_id").alias("class_id"))
