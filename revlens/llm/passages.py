@@ -1,9 +1,11 @@
 """Passages that several documents share, removed from all but the first.
 
-Documents are cut into lines where the text has a line break or a sentence
-ends, since shared passages often sit in the middle of a paragraph; long
-stretches without either are cut after certain words, the same ones in every
-document.
+A passage is any run of words, wherever it starts and ends and however often
+and in whatever order passages occur.  Every run of a least length (a window)
+is held against the windows of all earlier documents, so none is missed.  To
+move only few of them, each window is first known by the smallest hash among
+its shorter runs, which equal windows have in common and neighbours mostly
+share; windows whose smallest hash no other document has can't be repeated.
 """
 
 import numpy as np
@@ -16,133 +18,125 @@ from revlens.llm.texts import Words, mix, text_slices
 from revlens.sources.staging import stage_table
 
 LEAST_WORDS = 20
-_STOPS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
-
-
-def split_lines(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First words of all lines (and an end mark), their hashes, and each row's first line."""
-    n = len(words.hash)
-    if not n:
-        return np.zeros(1, int), words.hash, np.zeros(len(words.row), int)
-    count = np.concatenate([[0], np.cumsum(_STOPS[words.data])])
-    ends = count[words.end] > count[words.start]
-    breaks = np.concatenate([[0], np.cumsum(words.data == 10)])
-    ends[:-1] |= breaks[words.start[1:]] > breaks[words.end[:-1]]
-    ends |= words.hash % np.uint64(16) == 0
-    ends[words.row[1:][words.row[1:] > 0] - 1] = True
-    first = np.concatenate([[0], np.flatnonzero(ends) + 1])
-    place = np.arange(n) - np.repeat(first[:-1], np.diff(first))
-    hashes = mix(np.add.reduceat(mix(words.hash + place.astype(np.uint64)), first[:-1]))
-    return first, hashes, np.searchsorted(first[:-1], words.row)
-
-
-def _line_batches(batches):
-    for part in text_slices(batches):
-        words = Words(part.column("text"))
-        first, hashes, rows = split_lines(words)
-        lists = pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), pa.array(hashes.view(np.int64)))
-        sizes = pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), pa.array(np.diff(first).astype(np.int32)))
-        yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, sizes], ["doc_id", "lines", "sizes"])
+#: Marks for the smallest hashes that several documents have: so many bits for each, and at most 128 MB.
+_BITS_EACH, _MOST_BITS = 16, 1 << 30
+PASSAGES = "array<struct<start: int, end: int>>"
 
 
-def _anchor_batches(batches):
-    """A hash for every two lines in a row, once per document."""
-    for batch in batches:
-        lines = batch.column("lines")
-        hashes, bounds = lines.flatten().to_numpy().view(np.uint64), np.concatenate([[0], np.cumsum(lines.value_lengths().to_numpy())])
-        if len(hashes) < 2:
-            continue
-        pairs = mix(hashes[:-1] * np.uint64(3) + hashes[1:])
-        inside = np.ones(len(pairs), bool)
-        inside[bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(hashes))] - 1] = False
-        owner = np.repeat(np.arange(len(lines)), np.diff(bounds))[:-1]
-        ids = batch.column("doc_id").to_numpy()
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[inside].view(np.int64)), pa.array(ids[owner[inside]])], ["anchor", "doc_id"])
-
-
-def patience_blocks(old: np.ndarray, new: np.ndarray) -> list[tuple[int, int, int]]:
-    """Common blocks of two line lists as (place in old, place in new, lines), in order in both.
-
-    Lines that occur once in each list are matched where their order agrees
-    (the longest such chain); a match then grows over equal neighbours.
-    """
-    (a, ia, na), (b, ib, nb) = (np.unique(x, return_index=True, return_counts=True) for x in (old, new))
-    _, pa_, pb = np.intersect1d(a[na == 1], b[nb == 1], assume_unique=True, return_indices=True)
-    i, j = ia[na == 1][pa_], ib[nb == 1][pb]
-    order = np.argsort(j)
-    i, j = i[order].tolist(), j[order].tolist()
-    tails, back = [], []  # patience piles: the top card of each, and each card's neighbour to the left
-    tops: list[int] = []
-    for k, x in enumerate(i):
-        pile = int(np.searchsorted(tops, x)) if tops and tops[-1] > x else len(tops)
-        back.append(tails[pile - 1] if pile else -1)
-        tails[pile:pile + 1], tops[pile:pile + 1] = [k], [x]
-    chain, k = [], tails[-1] if tails else -1
-    while k >= 0:
-        chain.append((i[k], j[k]))
-        k = back[k]
-    blocks: list[tuple[int, int, int]] = []
-    for x, y in reversed(chain):
-        floor_x, floor_y = (blocks[-1][0] + blocks[-1][2], blocks[-1][1] + blocks[-1][2]) if blocks else (0, 0)
-        if y < floor_y or x < floor_x:
-            continue
-        a, b = x, y
-        while a > floor_x and b > floor_y and old[a - 1] == new[b - 1]:
-            a, b = a - 1, b - 1
-        while x < len(old) and y < len(new) and old[x] == new[y]:
-            x, y = x + 1, y + 1
-        blocks.append((a, b, x - a))
-    return blocks
-
-
-def _aligned_batches(batches, least_words: int):
+def _over_runs(values: np.ndarray, n: int, combine) -> np.ndarray:
+    """``combine`` over every ``n`` values in a row, by doubling; the last two parts may overlap."""
+    size = 1
+    while size < n:
+        step = min(size, n - size)
+        values = combine(values[:-step], values[step:]) if len(values) > step else values[:0]
+        size += step
+    return values
+
+
+def _run_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    return _over_runs(words, n, lambda a, b: mix(a * np.uint64(3) + b))
+
+
+def _windows(words: Words, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words of all windows that lie within one row, and the smallest hash in each."""
+    short = max(1, 2 * least_words // 5)
+    smallest = _over_runs(_run_hashes(words.hash, short), least_words - short + 1, np.minimum)
+    owner = np.repeat(np.arange(len(words.row) - 1), np.diff(words.row))
+    first = np.flatnonzero(owner[: len(smallest)] == owner[len(owner) - len(smallest) :])
+    return first, smallest[first]
+
+
+def _smallest_batches(batches, least_words: int):
+    for part in text_slices(batches):
+        words = Words(part.column("text"))
+        first, smallest = _windows(words, least_words)
+        ids = part.column("doc_id").to_numpy()[np.searchsorted(words.row, first, side="right") - 1]
+        new = np.ones(len(first), bool)
+        new[1:] = (smallest[1:] != smallest[:-1]) | (ids[1:] != ids[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(smallest[new].view(np.int64)), pa.array(ids[new])], ["smallest", "doc_id"])
+
+
+def _shared_marks(texts: DataFrame, least_words: int) -> np.ndarray:
+    """A bitmap of the smallest hashes that several documents have; others may share their bits."""
+    hashes = texts.mapInArrow(lambda b: _smallest_batches(b, least_words), "smallest long, doc_id long")
+    shared = hashes.groupBy("smallest").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    shared = stage_table(shared.select("smallest"), label="shared-hashes")
+    bits = min(_MOST_BITS, 1 << max(15, (_BITS_EACH * shared.count()).bit_length()))
+    slot = F.col("smallest").bitwiseAND(F.lit(bits - 1)) + 1  # the bitmap functions count from 1
+    rows = shared.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("marks"))
+    marks = np.zeros((bits >> 15, 4096), np.uint8)
+    for bucket, marked in rows.toLocalIterator():
+        marks[bucket - 1] = np.frombuffer(marked, np.uint8)
+    return marks.reshape(-1)
+
+
+def _window_batches(batches, least_words: int, marks: np.ndarray):
+    """Each document's windows that may be repeated: first words and hashes."""
+    for part in text_slices(batches):
+        words = Words(part.column("text"))
+        first, smallest = _windows(words, least_words)
+        slot = smallest & np.uint64(8 * len(marks) - 1)
+        first = first[(marks[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+        hashes = _run_hashes(words.hash, least_words)[first]
+        rows = np.searchsorted(first, words.row)
+        place = first - np.repeat(words.row[:-1], np.diff(rows))
+        lists = [pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), pa.array(x)) for x in (place.astype(np.int32), hashes.view(np.int64))]
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), *lists], ["doc_id", "places", "hashes"]).filter(pa.array(np.diff(rows) > 0))
+
+
+def _passage_batches(batches, least_words: int):
+    """Joins the windows that a document isn't the first to have into passages."""
     for batch in batches:
-        ids, repeated, words = [], [], []
-        for doc_id, old, new, sizes in zip(*(batch.column(c) for c in ("doc_id", "old", "lines", "sizes"))):
-            sizes = sizes.values.to_numpy()
-            for _, at, n in patience_blocks(old.values.to_numpy(), new.values.to_numpy()):
-                if sizes[at : at + n].sum() >= least_words:
-                    ids.append(doc_id.as_py())
-                    repeated.append(list(range(at, at + n)))
-                    words.append(sizes[at : at + n].tolist())
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(repeated, pa.list_(pa.int32())), pa.array(words, pa.list_(pa.int32()))], ["doc_id", "repeated", "words"])
+        ids, found, words = [], [], []
+        for doc_id, places, hashes, own in zip(*(batch.column(c) for c in ("doc_id", "places", "hashes", "own"))):
+            at = places.values.to_numpy()
+            if own.is_valid:
+                at = at[~np.isin(hashes.values.to_numpy(), own.values.to_numpy())]
+            if len(at):
+                gap = np.flatnonzero(np.diff(at) > least_words)
+                start, end = at[np.append(0, gap + 1)], at[np.append(gap, len(at) - 1)] + least_words
+                ids.append(doc_id.as_py())
+                found.append([{"start": a, "end": b} for a, b in zip(start.tolist(), end.tolist())])
+                words.append(int((end - start).sum()))
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, kind), pa.array(words, pa.int64())], ["doc_id", "passages", "words"])
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Lines of documents that stand in an earlier document too, as part of a longer passage.
+    """All runs of at least ``least_words`` words that stand in an earlier document too.
 
     ``docs`` needs ``doc_id`` (long) and ``text``; earlier means a smaller
     ``doc_id``.  Returns a row for each document with such passages:
-    ``doc_id``, ``lines`` (numbers of the repeated lines, from 0) and
-    ``words`` (how many words they have).  A passage counts from
-    ``least_words`` words in whole lines.  Null and empty texts and rows with a
-    null ``doc_id`` take no part; rows that repeat a ``doc_id`` are read as one.
-
-    Two lines in a row that stand in several documents tie each of these to
-    the first one, so n documents with a common passage give n - 1 pairs to
-    align, not all pairs.
+    ``doc_id``, ``passages`` (their first words, from 0, and the words after
+    their last) and ``words`` (how many words they have).  Words are parted by
+    white space and compared without regard to ASCII case.  Null and empty
+    texts and rows with a null ``doc_id`` take no part; rows that repeat a
+    ``doc_id`` are read as one.
+
+    Only the first document of each window is looked up and sent back to that
+    document; what a document has beyond those is repeated.  So a passage in
+    very many documents never gathers in one task.
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    lines = stage_table(texts.mapInArrow(_line_batches, "doc_id long, lines array<long>, sizes array<int>"), label="lines")
-    anchors = lines.select("doc_id", "lines").mapInArrow(_anchor_batches, "anchor long, doc_id long")
-    first = anchors.groupBy("anchor").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).where("earlier < last").select("anchor", "earlier")
-    pairs = stage_table(anchors.join(first, "anchor").where("earlier < doc_id").select("doc_id", "earlier").distinct(), label="passage-pairs")
-    later = pairs.join(lines, "doc_id").join(lines.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("old")), "earlier")
-    aligned = later.select("doc_id", "old", "lines", "sizes").mapInArrow(lambda batches: _aligned_batches(batches, least_words), "doc_id long, repeated array<int>, words array<int>")
-    found = aligned.select("doc_id", F.explode(F.arrays_zip("repeated", "words")).alias("line")).distinct()
-    return found.groupBy("doc_id").agg(F.sort_array(F.collect_list("line.repeated")).alias("lines"), F.sum("line.words").alias("words"))
+    marks = docs.sparkSession.sparkContext.broadcast(_shared_marks(texts, least_words))
+    windows = texts.mapInArrow(lambda b: _window_batches(b, least_words, marks.value), "doc_id long, places array<int>, hashes array<long>")
+    windows = stage_table(windows, label="windows")
+    first = windows.select("doc_id", F.explode("hashes").alias("hash")).groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
+    own = first.groupBy("doc_id").agg(F.collect_list("hash").alias("own"))
+    found = windows.join(own, "doc_id", "left").select("doc_id", "places", "hashes", "own")
+    found = found.mapInArrow(lambda b: _passage_batches(b, least_words), f"doc_id long, passages {PASSAGES}, words long")
+    return found.dropDuplicates(["doc_id"])
 
 
-def _without_lines(column: pa.Array, gone: pa.Array) -> pa.Array:
+def _without_passages(column: pa.Array, gone: pa.Array) -> pa.Array:
     out = []
     for part in text_slices([pa.RecordBatch.from_arrays([column, gone], ["text", "gone"])]):
         words = Words(part.column("text"))
-        first, _, rows = split_lines(words)
         for k, drop in enumerate(part.column("gone")):
             text, start = words.data[words.bounds[k] : words.bounds[k + 1]], words.bounds[k]
             keep = np.ones(len(text), bool)
-            for line in (drop.as_py() or []) if rows[k + 1] > rows[k] else []:
-                a, b = first[rows[k] + line], first[rows[k] + line + 1]
+            for passage in drop.as_py() or []:
+                a, b = words.row[k] + passage["start"], words.row[k] + passage["end"]
                 keep[words.start[a] - start : (words.start[b] if b < words.row[k + 1] else words.bounds[k + 1]) - start] = False
             out.append(text[keep].tobytes().decode())
     return pa.array(out, pa.string())
@@ -155,11 +149,11 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) ->
     there is one.  Documents without such passages, empty and null texts
     included, are kept unchanged.
     """
-    found = stage_table(repeated_passages(docs, least_words).select("doc_id", "lines"), label="repeated-lines")
+    found = stage_table(repeated_passages(docs, least_words).select("doc_id", "passages"), label="repeated-passages")
     perhaps, others = split_members(docs, found.select("doc_id"))
-    found = found.select(F.col("doc_id").alias("__doc"), F.col("lines").alias("__gone"))
+    found = found.select(F.col("doc_id").alias("__doc"), F.col("passages").alias("__gone"))
     joined = perhaps.join(found, F.col("doc_id") == F.col("__doc"), "left")
-    changed = joined.where("__gone IS NOT NULL").withColumn("text", F.arrow_udf(_without_lines, "string")("text", "__gone"))
+    changed = joined.where("__gone IS NOT NULL").withColumn("text", F.arrow_udf(_without_passages, "string")("text", "__gone"))
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     same = others.union(joined.where("__gone IS NULL").select(*docs.columns))
