@@ -12,8 +12,17 @@ from revlens.llm.blocks import meeting, pair_blocks, sorted_groups, spanning_lin
 from revlens.llm.components import connected_components
 from revlens.sources.staging import stage_table
 
-#: Independent sets of directions, and caps that each vector lies in per set.
-CODES, CAPS = 2, 32
+#: Caps that each vector lies in per set of directions, and the share of pairs just at the threshold that must meet in one.
+CAPS, RECALL = 32, 0.999
+
+
+def random_pairs(dim: int, cosine: float, pairs: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors in two arrays, those in the same row at ``cosine``."""
+    one, other = np.random.default_rng(seed).normal(size=(2, pairs, dim))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-9)  # nothing is left in one dimension
+    return one, cosine * one + math.sqrt(max(0.0, 1 - cosine * cosine)) * other
 
 
 class CapFilters:
@@ -25,19 +34,32 @@ class CapFilters:
     set, so that none is left without.  The directions grow with the number of
     vectors: two vectors that aren't close rarely share a cap at any size,
     while close ones prefer the same directions.
+
+    With more directions, close vectors share a cap of one set less often too.
+    So there are as many independent sets as it takes for ``RECALL`` of the
+    pairs at ``cosine``; how often one set is enough is tried on random pairs.
     """
 
-    def __init__(self, dim: int, vectors: int):
+    def __init__(self, dim: int, vectors: int, cosine: float):
         self.blocks = min(4, dim)
         self.codewords = max(8, math.ceil((10 * CAPS * max(vectors, 1)) ** (1 / self.blocks)))
-        self.sets = []
-        for seed in range(CODES):
-            random = np.random.default_rng(seed)
-            rotation, codes = np.linalg.qr(random.normal(size=(dim, dim)))[0], []
-            for part in np.array_split(np.arange(dim), self.blocks):
-                code = random.normal(size=(self.codewords, len(part)))
-                codes.append(rotation[:, part] @ (code / np.linalg.norm(code, axis=1, keepdims=True) * math.sqrt(len(part) / dim)).T)
-            self.sets.append(codes)
+        self.sets = [self._directions(dim, 0)]
+        missed = 1 - self._meeting_rate(dim, cosine)
+        self.sets += [self._directions(dim, seed) for seed in range(1, max(2, math.ceil(math.log(1 - RECALL) / math.log(missed))))]
+
+    def _directions(self, dim: int, seed: int) -> list[np.ndarray]:
+        random = np.random.default_rng(seed)
+        rotation, codes = np.linalg.qr(random.normal(size=(dim, dim)))[0], []
+        for part in np.array_split(np.arange(dim), self.blocks):
+            code = random.normal(size=(self.codewords, len(part)))
+            codes.append(rotation[:, part] @ (code / np.linalg.norm(code, axis=1, keepdims=True) * math.sqrt(len(part) / dim)).T)
+        return codes
+
+    def _meeting_rate(self, dim: int, cosine: float, pairs: int = 1024) -> float:
+        """How many of random pairs at ``cosine`` share a cap of the sets so far; never quite none or all."""
+        one, other = random_pairs(dim, cosine, pairs, seed=1_000_003)
+        met = sum(len(np.intersect1d(a, b)) > 0 for k in range(0, pairs, 64) for a, b in zip(self.caps(one[k : k + 64]), self.caps(other[k : k + 64])))
+        return (met + 0.5) / (pairs + 1)
 
     def caps(self, units: np.ndarray) -> np.ndarray:
         """The numbers of each unit vector's caps, sorted."""
@@ -53,7 +75,7 @@ class CapFilters:
             sums = (a[:, :, None] + b[:, None, :]).reshape(len(units), -1)
             best = np.argpartition(-sums, min(CAPS, sums.shape[1]) - 1, axis=1)[:, :CAPS]
             direction = np.take_along_axis(left, best // right.shape[1], axis=1) * self.codewords**2 + np.take_along_axis(right, best % right.shape[1], axis=1)
-            found.append(direction * CODES + number)
+            found.append(direction * len(self.sets) + number)
         return np.sort(np.concatenate(found, axis=1), axis=1)
 
 
@@ -103,10 +125,13 @@ def _link_batches(batches, cosine: float):
         linked = meeting(cell) & close
         caps, cap = cell.column("caps").combine_chunks(), cell.column("cap")[0].as_py()
         owner, value = np.repeat(np.arange(len(caps)), caps.value_lengths().to_numpy()), caps.flatten().to_numpy()
-        _, value, owner = *np.unique(value[value < cap], return_inverse=True), owner[value < cap]
-        if len(value):
-            earlier = np.zeros((len(caps), value.max() + 1), np.float32)
-            earlier[owner, value] = 1
+        owner, (_, value, times) = owner[value < cap], np.unique(value[value < cap], return_inverse=True, return_counts=True)
+        number = np.cumsum(times > 1) - 1  # of the caps that several vectors are in
+        owner, value = owner[times[value] > 1], number[value[times[value] > 1]]
+        for first in range(0, int(value.max(initial=-1)) + 1, 4096):
+            part = (value >= first) & (value < first + 4096)
+            earlier = np.zeros((len(caps), min(4096, int(value.max()) + 1 - first)), np.float32)
+            earlier[owner[part], value[part] - first] = 1
             linked &= earlier @ earlier.T == 0
         ids, copies = cell.column("id").to_numpy(), cell.column("copies").to_numpy()
         met = (linked | linked.T) @ copies
@@ -135,7 +160,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, block: int = 512) -> D
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
     rows = stage_table(rows.mapInArrow(_class_batches, "vec_id long, digest binary, dim int, unit binary"), label="units")
     classes = rows.where("digest IS NOT NULL").groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("dim").alias("dim"), F.first("unit").alias("unit"))
-    filters = {r["dim"]: CapFilters(r["dim"], r["count"]) for r in rows.where("dim IS NOT NULL").groupBy("dim").count().collect()}
+    filters = {r["dim"]: CapFilters(r["dim"], r["count"], cosine) for r in rows.where("dim IS NOT NULL").groupBy("dim").count().collect()}
     capped = stage_table(classes.select("id", "copies", "dim", "unit").mapInArrow(lambda b: _cap_batches(b, filters), "id long, copies long, unit binary, caps array<long>"), label="caps")
 
     shared = capped.select("id", F.explode("caps").alias("cap"))
