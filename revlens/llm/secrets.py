@@ -15,16 +15,20 @@ PATTERNS = [
     ("hex", re.compile(r"[0-9a-f]+"), 0, 24),
 ]
 #: Character classes of random strings: kind, candidates, window, least bits per character in a window.
+#: Random letters of smaller alphabets repeat more often, so each class has its own least bits.
 CLASSES = [
     ("random_hex", re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-f]{24,}|[0-9A-F]{24,})(?![0-9A-Za-z])"), 20, 2.9),
+    ("random_lower", re.compile(r"(?<![0-9A-Za-z])(?=[0-9a-f]*[g-z])[a-z0-9]{24,}(?![0-9A-Za-z])"), 24, 3.45),
+    ("random_upper", re.compile(r"(?<![0-9A-Za-z])(?=[0-9A-F]*[G-Z])[A-Z0-9]{24,}(?![0-9A-Za-z])"), 24, 3.4),
     ("random_base64", re.compile(r"[A-Za-z0-9+/_=-]{24,}"), 24, 4.0),
 ]
 #: Strings that look random but are no secrets.
 ALLOWED = re.compile(
     r"[0-9]+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # numbers, UUIDs
-    r"|.*(0123456789|abcdefghijkl|ABCDEFGHIJKL|(?i:example|sample|placeholder|dummy)).*"  # alphabets, placeholders
     r"|[^0-9]*|[a-z]+([/_-][a-z0-9]{1,12})+"  # without digits, or words as in a path or name
 )
+#: Alphabets and placeholders, with the letters and digits around them; what stands beside such a part is judged by itself.
+PLACEHOLDERS = re.compile(r"(?<![0-9A-Za-z])[0-9A-Za-z]*(?:0123456789|abcdefghijkl|ABCDEFGHIJKL|(?i:example|sample|placeholder|dummy))[0-9A-Za-z]*[/_=+-]*")
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 KINDS = [kind for kind, *_ in PATTERNS + CLASSES]
 
@@ -52,19 +56,29 @@ def random_stretches(text: str, window: int, least: float) -> list[tuple[int, in
     return found
 
 
+def _judged_parts(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The parts of a candidate between placeholders, without those on the allow-list."""
+    cuts = [start]
+    for m in PLACEHOLDERS.finditer(text, start, end):
+        cuts += [cuts[-1] + len(text[cuts[-1] : m.start()].rstrip("/_=+-")), m.end()]
+    cuts.append(end)
+    return [(a, b) for a, b in zip(cuts[::2], cuts[1::2]) if b > a and not ALLOWED.fullmatch(text, a, b)]
+
+
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """All (kind, start, end) in ``text`` by start, then kind; ends are exclusive.
 
     A random-looking stretch is left out if the allow-list has its whole
-    string, or if a known pattern covers it already.
+    string, or if a known pattern or an earlier class covers it already.
     """
     spans = [(kind, *m.span()) for kind, pattern, group, least in PATTERNS for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
     known = list(spans)
     for kind, pattern, window, least in CLASSES:
         for m in pattern.finditer(text):
-            if not ALLOWED.fullmatch(m[0]):
-                found = [(m.start() + a, m.start() + b) for a, b in random_stretches(m[0], window, least)]
+            for first, last in _judged_parts(text, *m.span()):
+                found = [(first + a, first + b) for a, b in random_stretches(text[first:last], window, least)]
                 spans += [(kind, a, b) for a, b in found if not any(x <= a and b <= y for _, x, y in known)]
+        known = list(spans)
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
@@ -78,8 +92,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Reads ``text`` whole; null and empty texts have no secrets.  Kinds are
     ``assign`` (a value given to a password or key), ``access`` (access key
-    ids), ``hex`` (long hexadecimal strings), ``random_hex`` and
-    ``random_base64`` (strings of high entropy that no pattern covers).
+    ids), ``hex`` (long hexadecimal strings), ``random_hex``,
+    ``random_lower``, ``random_upper`` and ``random_base64`` (strings of high
+    entropy that no pattern covers, by the characters they are made of).
     """
     return docs.withColumn("secrets", F.arrow_udf(_spans, SPANS)(F.col("text")))
 
