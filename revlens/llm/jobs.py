@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import benchmarks, language_model, mixing, near_texts, passages, quality, secrets, toxicity, urls, vectors
+from revlens.llm import benchmarks, language_model, mixing, near_texts, passages, perplexity, quality, ranked_search, secrets, toxicity, urls, vectors
 
 #: Hosts and paths to allow or block.
 URL_RULES = [
@@ -98,3 +98,14 @@ def run_text_probabilities(spark: SparkSession, tables_dir: str, vocabulary_path
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     scored = language_model.score_texts(_table(spark, tables_dir, "documents"), _remainder(5) != 1, path)
     return scored.withColumn("held_out", ~F.col("training")).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def run_text_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents read like their language, with the counts behind the verdict."""
+    return perplexity.judge_texts(_table(spark, tables_dir, "documents"))
+
+
+def run_ranked_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    index = ranked_search.build_index(_table(spark, tables_dir, "documents"))
+    return ranked_search.search(index, _table(spark, tables_dir, "benchmark"))

@@ -17,7 +17,8 @@ _random = np.random.default_rng(7)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 #: One random number for each byte; A-Z count as a-z.
-_CODES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
+_EXACT_CODES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
+_CODES = _EXACT_CODES.copy()
 _CODES[65:91] = _CODES[97:123]
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -56,10 +57,11 @@ class Words:
     """The words of a string column: ``hash``, ``start`` and ``end`` byte per word.
 
     Row i has the words ``row[i]:row[i + 1]``; ``bounds`` are the rows' bytes
-    within ``data``.  Null texts have no words.
+    within ``data``.  Null texts have no words.  A-Z count as a-z unless
+    ``exact``.
     """
 
-    def __init__(self, column: pa.Array, separators: np.ndarray = SPACE):
+    def __init__(self, column: pa.Array, separators: np.ndarray = SPACE, exact: bool = False):
         column = column.cast(pa.large_string()).fill_null("")
         offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
         values = column.buffers()[2]
@@ -75,10 +77,10 @@ class Words:
         last[ends[ends > 0] - 1] = solid[ends[ends > 0] - 1]
         self.start, self.end = np.flatnonzero(first), np.flatnonzero(last) + 1
         self._prefix = np.zeros(n + 1, np.uint64)
-        np.cumsum(_CODES[self.data] * _power_table(_BASE, n), out=self._prefix[1:])
+        np.cumsum((_EXACT_CODES if exact else _CODES)[self.data] * _power_table(_BASE, n), out=self._prefix[1:])
         self.hash = self.span_hash(self.start, self.end)
         self.row = np.searchsorted(self.start, self.bounds)
 
     def span_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Hashes of byte ranges; equal text (ASCII case aside) gives equal hashes in every batch."""
+        """Hashes of byte ranges; equal text (ASCII case aside, unless ``exact``) gives equal hashes in every batch."""
         return mix((self._prefix[end] - self._prefix[start]) * _power_table(_INVERSE, len(self.data) + 1)[start])
