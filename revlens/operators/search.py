@@ -1,23 +1,17 @@
 """Full-text search over reviews as joins and aggregates.
 
-The search index is three tables:
-
-* postings ``(field, term, doc_key, tf, dl)``: one row per distinct token
-  of a document field, with its count in the field (``tf``) and the field's
-  token count (``dl``);
-* term statistics ``(field, term, df)``: documents containing each term;
-* field statistics ``(field, n_docs, avgdl)``: documents with any token and
-  their mean token count.
-
-Term counts combine inside the task holding the document, so building
-postings shuffles only distinct postings; per-term document frequencies
-aggregate with map-side combining.  Statistics cover the whole corpus, not
-just the candidates of a query.
-
-Scoring is BM25 (Robertson and Zaragoza, 2009) with a positive IDF:
+A review matches a search if its title has any of the search's words; words
+searched for in bodies only add to the score.  Scoring is BM25 (Robertson and
+Zaragoza, 2009) with a positive IDF, summed over query words, a repeated one
+counting each time:
 ``ln(1 + (N - df + 0.5) / (df + 0.5)) * tf * (k1 + 1) / (tf + k1 * (1 - b + b * dl / avgdl))``
-summed over query tokens, a repeated query token counting each time.  A
-field matches if it contains any query token.
+Statistics cover the whole corpus, not just the matches.
+
+Many reviews share a title and many requests a search, so the work is done once
+per distinct search and distinct title.  The best score that each word can
+give, and the score that a search's hits must reach at least, tell which titles
+are hopeless; those are never scored.  Bodies are scored only where the title
+matches.
 """
 
 from dataclasses import dataclass
@@ -26,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.text import tokens
-from revlens.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from revlens.sources.staging import stage_table
 
 # BM25 parameters: term-frequency saturation and length normalisation.
@@ -42,17 +35,38 @@ SEARCH_FIELDS = {"title": "product_title", "body": "review_body"}
 # Decimal places a score is rounded to before ranking, so ties are stable.
 SCORE_DIGITS = 6
 
-# Largest query-term count passed to the index scan as a literal filter.
-MAX_PUSHDOWN_TERMS = 10_000
+# Columns of a stored index's tables.
+_STORED = {
+    "documents": "doc_key string, title_key string, title_terms int, body_terms int",
+    "titles": "shard int, term string, title_key string, dl int, tf int",
+    "bodies": "shard int, term string, title_key string, doc_key string, dl int, tf int",
+}
+
+# Folders that a stored index spreads its words over; a search reads only those of its own words.
+SHARDS = 64
 
 
 @dataclass(frozen=True)
 class SearchIndex:
-    postings: DataFrame
-    term_stats: DataFrame
-    field_stats: DataFrame
-    # True when the postings already hold only the terms of one batch of queries.
-    restricted: bool = False
+    """``documents`` (doc_key, title_key, title_terms, body_terms: the lengths of both fields in words),
+    ``titles`` (shard, term, title_key, tf, dl) and ``bodies`` (shard, term, title_key, doc_key, tf, dl)."""
+
+    documents: DataFrame
+    titles: DataFrame
+    bodies: DataFrame
+
+
+@dataclass(frozen=True)
+class Searches:
+    """``requests`` (query_id, title_query, body_query, depth), their distinct ``searches`` (search, title_query,
+    body_query, depth) and the searches' ``terms`` (search, field, shard, term, qtf)."""
+
+    requests: DataFrame
+    searches: DataFrame
+    terms: DataFrame
+
+    def terms_of(self, field: str) -> DataFrame:
+        return self.terms.where(F.col("field") == field).drop("field")
 
 
 def document_key(columns: list[str]) -> Column:
@@ -64,212 +78,173 @@ def document_key(columns: list[str]) -> Column:
     return F.md5(F.concat(*parts))
 
 
-def field_postings(docs: DataFrame, field: str, column: str, terms: DataFrame | None = None, term_rows: int | None = None) -> DataFrame:
-    """Postings of one text column: (field, term, doc_key, tf, dl).
+def postings(texts: DataFrame, column: str, keys: list[str], terms: DataFrame | None = None) -> DataFrame:
+    """(term, keys, dl, tf): each distinct word of a text column, with its count and the text's length in words.
 
-    Tokens are exploded and counted per (term, document).  All tokens of a
-    document sit in one input row, so the partial aggregate in the same task
-    already yields final counts and the shuffle moves only distinct
-    postings, hashed on every key so a very common term is not a hot reducer.
-
-    With ``terms`` (a DataFrame of ``term``) only postings of those terms are
-    built: tokens are filtered by a semi-join before the aggregation, which
-    is exact for those terms and skips the rest of the vocabulary.
+    All words of a text are in one row, so the partial aggregate in the same
+    task already has the final counts.  The shuffle moves only distinct words,
+    hashed on every key, so a very common word is not a hot reducer.  With
+    ``terms`` only those words are looked at.
     """
     # explode_outer plus a null filter on the term: a plain explode makes the
     # optimizer infer a size/non-null filter on the token array and push it
     # below the projection, which would run the tokenizer three times per row.
-    with_tokens = docs.select("doc_key", tokens(F.col(column)).alias("toks"))
-    exploded = with_tokens.select("doc_key", F.size("toks").alias("dl"), F.explode_outer("toks").alias("term")).where(
-        F.col("term").isNotNull()
-    )
+    words = texts.select(*keys, tokens(F.col(column)).alias("words"))
+    every = words.select(*keys, F.size("words").cast("int").alias("dl"), F.explode_outer("words").alias("term")).where("term IS NOT NULL")
     if terms is not None:
-        exploded = exploded.join(broadcast_if_small(terms.select("term").distinct(), rows=term_rows), "term", "left_semi")
-    return exploded.groupBy("term", "doc_key", "dl").agg(F.count(F.lit(1)).cast("int").alias("tf")).select(
-        F.lit(field).alias("field"), "term", "doc_key", "tf", F.col("dl").cast("int").alias("dl")
-    )
-
-
-def field_statistics(docs: DataFrame, fields: dict[str, str] = SEARCH_FIELDS) -> DataFrame:
-    """(field, n_docs, avgdl) over documents with at least one token in the field."""
-    lengths = docs.select(*[F.size(tokens(F.col(c))).alias(f) for f, c in fields.items()])
-    aggs = []
-    for f in fields:
-        has = F.col(f) > 0
-        aggs += [F.count_if(has).alias(f"{f}_n"), F.avg(F.when(has, F.col(f))).alias(f"{f}_avgdl")]
-    wide = lengths.agg(*aggs)
-    per_field = F.explode(
-        F.array(
-            *[F.struct(F.lit(f).alias("field"), F.col(f"{f}_n").alias("n_docs"), F.col(f"{f}_avgdl").alias("avgdl")) for f in fields]
-        )
-    )
-    return wide.select(per_field.alias("s")).select("s.field", "s.n_docs", "s.avgdl")
-
-
-def term_statistics(
-    docs: DataFrame,
-    fields: dict[str, str] = SEARCH_FIELDS,
-    terms: DataFrame | None = None,
-    term_rows: int | None = None,
-) -> SearchIndex:
-    """Build the search index of ``docs`` (which carry ``doc_key``).
-
-    With ``terms`` (a DataFrame of ``field``, ``term``) the index covers only
-    those terms, for answering one batch of queries; the field statistics
-    still cover the whole corpus.  ``term_rows`` bounds the row count of
-    ``terms`` for the broadcast decision.
+        every = every.join(terms.select("term").distinct(), "term", "left_semi")
+    return every.groupBy("term", *keys, "dl").agg(F.count(F.lit(1)).cast("int").alias("tf"))
+
+
+def term_postings(docs: DataFrame) -> DataFrame:
+    """(field, term, doc_key, tf, dl) of both searchable fields of every document."""
+    parts = [postings(docs, c, ["doc_key"]).select(F.lit(f).alias("field"), "term", "doc_key", "tf", "dl") for f, c in SEARCH_FIELDS.items()]
+    return parts[0].unionByName(parts[1])
+
+
+def _shard(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(SHARDS)).cast("int")
+
+
+def build_index(docs: DataFrame, searches: Searches | None = None) -> SearchIndex:
+    """The index of ``docs`` (doc_key, product_title, review_body); with ``searches``, of their words alone."""
+    keyed = docs.select("doc_key", F.md5("product_title").alias("title_key"), *SEARCH_FIELDS.values())
+    lengths = [F.coalesce(F.greatest(F.size(tokens(F.col(c))), F.lit(0)), F.lit(0)).alias(f"{f}_terms") for f, c in SEARCH_FIELDS.items()]
+    wanted = {f: searches.terms_of(f) if searches else None for f in SEARCH_FIELDS}
+    titles = postings(keyed.select("title_key", "product_title").distinct(), "product_title", ["title_key"], wanted["title"])
+    bodies = postings(keyed, "review_body", ["title_key", "doc_key"], wanted["body"])
+    return SearchIndex(keyed.select("doc_key", "title_key", *lengths), *[p.withColumn("shard", _shard(F.col("term"))) for p in (titles, bodies)])
+
+
+def write_segment(index: SearchIndex, path: str, segment: str, mode: str = "errorifexists") -> None:
+    """Store an index as one segment of the index at ``path``.
+
+    Words lie in ``SHARDS`` folders by hash, so a search reads only those it
+    needs; a very common word is spread over several files of its folder.
     """
-    postings = None
-    for field, column in fields.items():
-        wanted = None if terms is None else terms.where(F.col("field") == F.lit(field))
-        p = field_postings(docs, field, column, wanted, term_rows)
-        postings = p if postings is None else postings.unionByName(p)
-    term_stats = postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
-    return SearchIndex(postings, term_stats, field_statistics(docs, fields))
-
-
-def write_search_index(index: SearchIndex, path: str, mode: str = "errorifexists") -> None:
-    """Store the index as Parquet, postings range-partitioned and sorted by term.
-
-    Each postings file holds a contiguous range of (field, term, doc_key), so
-    a lookup of a few terms skips whole files and row groups through the
-    Parquet min/max statistics.  The range includes ``doc_key`` so a term in a
-    large share of documents spreads over several files instead of one task.
-    Term statistics are computed from the stored postings, not recomputed.
+    for name, key in (("titles", "title_key"), ("bodies", "doc_key")):
+        dealt = getattr(index, name).repartitionByRange("shard", "term", key).sortWithinPartitions("shard", "term", key)
+        dealt.write.mode(mode).partitionBy("shard").parquet(f"{path}/{name}/segment={segment}")
+    index.documents.write.mode(mode).parquet(f"{path}/documents/segment={segment}")  # last, since it tells what is done
+
+
+def add_to_index(docs: DataFrame, path: str, segment: str) -> None:
+    """Add ``docs`` to the index stored at ``path``, which is begun if there is none.
+
+    Documents that the index has already are left out, so reviews can be
+    delivered twice.  Earlier segments are not touched.
     """
-    base = path.rstrip("/")
-    keys = ["field", "term", "doc_key"]
-    index.postings.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode(mode).parquet(f"{base}/postings")
-    stored = index.postings.sparkSession.read.parquet(f"{base}/postings")
-    stored.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df")).write.mode(mode).parquet(f"{base}/term_stats")
-    index.field_stats.write.mode(mode).parquet(f"{base}/field_stats")
+    if _exists(docs.sparkSession, f"{path}/documents"):
+        docs = docs.join(read_index(docs.sparkSession, path).documents.select("doc_key"), "doc_key", "left_anti")
+    write_segment(build_index(docs), path, segment)
 
 
-def read_search_index(spark: SparkSession, path: str) -> SearchIndex:
-    base = path.rstrip("/")
-    return SearchIndex(
-        spark.read.parquet(f"{base}/postings"),
-        spark.read.parquet(f"{base}/term_stats"),
-        spark.read.parquet(f"{base}/field_stats"),
-    )
+def _exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
-def query_terms(queries: DataFrame, text_col: str, field: str) -> DataFrame:
-    """(query_id, field, term, qtf): the tokens of each query, repeats counted."""
-    return (
-        queries.select("query_id", F.explode(tokens(F.col(text_col))).alias("term"))
-        .groupBy("query_id", "term")
-        .agg(F.count(F.lit(1)).alias("qtf"))
-        .select("query_id", F.lit(field).alias("field"), "term", "qtf")
-    )
+def read_index(spark: SparkSession, path: str) -> SearchIndex:
+    """All segments of a stored index as one; it scores as if it had been built at once."""
+    documents, titles, bodies = (spark.read.schema(f"{columns}, segment string").parquet(f"{path}/{name}").drop("segment") for name, columns in _STORED.items())
+    return SearchIndex(documents, titles.distinct(), bodies)  # segments may share titles
 
 
-def bm25_weight(qtf: Column, tf: Column, dl: Column, df: Column, n_docs: Column, avgdl: Column,
-                k1: float = BM25_K1, b: float = BM25_B) -> Column:
-    idf = F.ln(F.lit(1.0) + (n_docs - df + F.lit(0.5)) / (df + F.lit(0.5)))
-    norm = tf + F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * dl / avgdl)
-    return qtf * idf * tf * F.lit(k1 + 1.0) / norm
+def prepare_searches(requests: DataFrame) -> Searches:
+    """The distinct searches among ``requests`` (query_id, title_query, body_query, and depth: how many hits it wants)."""
+    same = ["title_query", "body_query"]
+    searches = stage_table(requests.groupBy(*same).agg(F.min("query_id").alias("search"), F.max("depth").alias("depth")), label="searches")
+    words = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), tokens(F.col(f"{f}_query")).alias("words")) for f in SEARCH_FIELDS]))
+    terms = searches.select("search", words.alias("w")).select("search", "w.field", F.explode("w.words").alias("term"))
+    terms = terms.groupBy("search", "field", "term").agg(F.count(F.lit(1)).alias("qtf")).withColumn("shard", _shard(F.col("term")))
+    return Searches(requests, searches, stage_table(terms, label="search-terms"))
 
 
-def field_constants(field_stats: DataFrame) -> list[Column]:
-    """``n_docs`` and ``avgdl`` as literal columns chosen by ``field``.
+def inverse_frequency(df: Column, n_docs: int) -> Column:
+    return F.ln(F.lit(1.0) + (F.lit(n_docs) - df + F.lit(0.5)) / (df + F.lit(0.5)))
 
-    Field statistics have one row per searchable field, so they are read
-    once and folded into the plan as constants rather than joined.
-    """
-    stats = field_stats.collect()
-    n_docs = F.lit(None).cast("long")
-    avgdl = F.lit(None).cast("double")
-    for r in stats:
-        n_docs = F.when(F.col("field") == F.lit(r.field), F.lit(r.n_docs)).otherwise(n_docs)
-        avgdl = F.when(F.col("field") == F.lit(r.field), F.lit(r.avgdl)).otherwise(avgdl)
-    return [n_docs.alias("n_docs"), avgdl.alias("avgdl")]
-
-
-def score_field(
-    index: SearchIndex,
-    qterms: DataFrame,
-    score_col: str,
-    qterm_rows: int | None = None,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """(query_id, doc_key, score_col): BM25 of each matching document field.
-
-    The query terms are small next to the postings; they pick up their
-    document frequencies and the field constants first, then meet the postings
-    through a broadcast when their count (``qterm_rows``, or counted) is
-    within the broadcast bound.  Each query term matches at most one
-    statistics row, so the query-term count bounds the broadcast side.
+
+def bm25_weight(tf: Column, dl: Column, df: Column, n_docs: int, avgdl: float, k1: float = BM25_K1, b: float = BM25_B) -> Column:
+    """What one query word adds to the score of a text that has it ``tf`` times."""
+    return inverse_frequency(df, n_docs) * tf * F.lit(k1 + 1.0) / (tf + F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * dl / F.lit(avgdl)))
+
+
+def _asked_for(postings: DataFrame, terms: DataFrame) -> DataFrame:
+    """The postings of the searches' words.  There are at most ``SHARDS`` shards to name, which prune the stored folders."""
+    shards = [r.shard for r in terms.select("shard").distinct().collect()]
+    return postings.where(F.col("shard").isin(shards)).drop("shard").join(terms.select("term").distinct(), "term", "left_semi")
+
+
+def best_hits(index: SearchIndex, searches: Searches) -> DataFrame:
+    """(query_id, rank, score, doc_key): each request's best documents, as many as its ``depth``.
+
+    Scores are rounded before ranking and ties go to the smaller ``doc_key``.
     """
-    rows = qterms.count() if qterm_rows is None else qterm_rows
-    postings, term_stats = index.postings, index.term_stats
-    if not index.restricted and rows <= MAX_PUSHDOWN_TERMS:
-        # A literal term list reaches the Parquet scan, which skips files and
-        # row groups of a term-sorted index that cannot hold these terms.
-        terms = [r.term for r in qterms.select("term").distinct().collect()]
-        postings = postings.where(F.col("term").isin(terms))
-        term_stats = term_stats.where(F.col("term").isin(terms))
-    with_stats = qterms.join(term_stats, ["field", "term"]).select("*", *field_constants(index.field_stats))
-    side = broadcast_if_small(with_stats, rows=rows, max_rows=max_broadcast_rows)
-    matched = postings.join(side, ["field", "term"])
-    weight = bm25_weight(
-        F.col("qtf"), F.col("tf"), F.col("dl"), F.col("df"), F.col("n_docs"), F.col("avgdl")
-    )
-    return matched.groupBy("query_id", "doc_key").agg(F.sum(weight).alias(score_col))
-
-
-def search_title(index: SearchIndex, queries: DataFrame, qterm_rows: int | None = None) -> DataFrame:
-    """(query_id, doc_key, score) for documents whose title matches ``title_query``."""
-    return score_field(index, query_terms(queries, "title_query", "title"), "score", qterm_rows)
-
-
-def search_title_and_body(index: SearchIndex, queries: DataFrame, qterm_rows: int | None = None) -> DataFrame:
-    """Title must match; body keywords raise the score but never filter.
-
-    ``queries`` has (query_id, title_query, body_query); a null or token-less
-    body query leaves the title score unchanged.
+    length = [F.when(F.col(f"{f}_terms") > 0, F.col(f"{f}_terms")) for f in SEARCH_FIELDS]
+    facts = index.documents.agg(*[F.count(c) for c in length], *[F.coalesce(F.avg(c), F.lit(1.0)) for c in length]).first()
+    most = searches.searches.agg(F.coalesce(F.max("depth"), F.lit(0))).first()[0]
+    in_title, in_body = searches.terms_of("title"), searches.terms_of("body")
+
+    # What each word adds to the score of each distinct title.
+    copies = index.documents.groupBy("title_key").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_key").alias("first_doc"))
+    counted = _asked_for(index.titles, in_title).join(copies, "title_key")
+    found_in = counted.groupBy("term").agg(F.sum("copies").alias("df"))
+    added = bm25_weight(F.col("tf"), F.col("dl"), F.col("df"), facts[0], facts[2])
+    titles = stage_table(counted.join(found_in, "term").select("term", "title_key", "copies", "first_doc", added.alias("added")), label="title-scores")
+
+    # The most that each word of a body search can add.
+    bodies = stage_table(_asked_for(index.bodies, in_body), label="search-bodies")
+    rarity = bodies.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    in_body = in_body.join(rarity, "term").select("search", "term", "qtf", "df")
+    boost = in_body.groupBy("search").agg(F.sum(F.col("qtf") * inverse_frequency(F.col("df"), facts[1]) * (BM25_K1 + 1)).alias("boost"))
+
+    scored = stage_table(_promising_titles(titles, in_title, boost, most), label="matching-titles")
+    plain = _first_documents(index.documents, scored, most)
+    body_added = F.col("qtf") * bm25_weight(F.col("tf"), F.col("dl"), F.col("df"), facts[1], facts[3])
+    boosted = scored.join(in_body, "search").join(bodies, ["term", "title_key"]).groupBy("search", "doc_key", "score").agg(F.sum(body_added).alias("more"))
+    both = plain.union(boosted.select("search", "doc_key", F.col("score") + F.col("more")))
+    hits = top_k_hits(both.groupBy("search", "doc_key").agg(F.max("score").alias("score")), most, "search")
+
+    asked, known = searches.requests, searches.searches.drop("depth").withColumnsRenamed({"title_query": "t", "body_query": "b"})
+    asked = asked.join(known, F.col("title_query").eqNullSafe(F.col("t")) & F.col("body_query").eqNullSafe(F.col("b")))
+    return asked.join(hits, "search").where("rank <= depth").select("query_id", "rank", "score", "doc_key")
+
+
+def _promising_titles(titles: DataFrame, terms: DataFrame, boost: DataFrame, most: int) -> DataFrame:
+    """(search, title_key, first_doc, score) of all titles whose documents may be among the ``most`` best of a search.
+
+    If a word's ``most`` best titles have that many documents, the worst of
+    them is a score that the search's hits reach at least.  A title can be left
+    out if what one of its words adds, plus the most that all other words can
+    add, falls short of it.  A title that may be a hit passes with all of its
+    words, so its score is whole.
     """
-    title = score_field(index, query_terms(queries, "title_query", "title"), "title_score", qterm_rows)
-    body = score_field(
-        index,
-        query_terms(queries.where(F.col("body_query").isNotNull()), "body_query", "body"),
-        "body_score",
-        qterm_rows,
-    )
-    joined = title.join(body, ["query_id", "doc_key"], "left")
-    return joined.select(
-        "query_id", "doc_key", (F.col("title_score") + F.coalesce(F.col("body_score"), F.lit(0.0))).alias("score")
-    )
-
-
-def all_query_terms(queries: DataFrame) -> DataFrame:
-    """(query_id, field, term, qtf) of both the title and the body queries."""
-    return query_terms(queries, "title_query", "title").unionByName(
-        query_terms(queries.where(F.col("body_query").isNotNull()), "body_query", "body")
-    )
-
-
-def index_for_queries(docs: DataFrame, queries: DataFrame, stage_path: str | None = None) -> tuple[SearchIndex, int]:
-    """An index of ``docs`` restricted to the terms of ``queries``.
-
-    The restricted postings (only documents containing a query term) are
-    written once to ``stage_path`` (default: a fresh staging folder) and read
-    back, so scoring, term statistics and the final join do not tokenize the
-    corpus again.  Returns the index and the number of (query, term) rows,
-    which bounds every query-side table of the search.
+    best_first = F.row_number().over(Window.partitionBy("term").orderBy(F.desc("added"), "title_key"))
+    best = titles.withColumn("place", best_first).where(F.col("place") <= most).groupBy("term")
+    best = best.agg(F.max("added").alias("bound"), F.when(F.sum("copies") >= most, F.min("added")).otherwise(0.0).alias("least"))
+    own = terms.join(best, "term")
+    sums = own.groupBy("search").agg(F.sum(F.col("qtf") * F.col("bound")).alias("bounds"), F.max(F.col("qtf") * F.col("least")).alias("aim"))
+    others = F.col("bounds") - F.col("qtf") * F.col("bound") + F.coalesce("boost", F.lit(0.0))
+    slack = 10.0**-SCORE_DIGITS * 2  # scores are compared after rounding
+    rules = own.join(sums, "search").join(boost, "search", "left").select("search", "term", "qtf", (F.col("aim") - others - slack).alias("needed"))
+    added = F.col("qtf") * F.col("added")
+    return titles.join(rules, "term").where(added >= F.col("needed")).groupBy("search", "title_key", "first_doc").agg(F.sum(added).alias("score"))
+
+
+def _first_documents(documents: DataFrame, scored: DataFrame, most: int) -> DataFrame:
+    """(search, doc_key, score) by titles alone: the ``most`` best titles of each search, with as many documents each.
+
+    Documents of one title score alike, so those with the smallest keys come
+    first; and a title can't hold a hit if ``most`` titles begin before it.
     """
-    qterms = all_query_terms(queries)
-    rows = qterms.count()
-    lazy = term_statistics(docs, terms=qterms.select("field", "term"), term_rows=rows)
-    postings = stage_table(lazy.postings, path=stage_path, label="query-postings")
-    term_stats = postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
-    # One row per searchable field: small by construction, so it is computed
-    # once and carried as a literal table instead of being re-derived.
-    field_stats = docs.sparkSession.createDataFrame(lazy.field_stats.collect(), lazy.field_stats.schema)
-    return SearchIndex(postings, term_stats, field_stats, restricted=True), rows
-
-
-def top_k_hits(scored: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
+    order = Window.partitionBy("search").orderBy(F.round("score", SCORE_DIGITS).desc(), "first_doc")
+    chosen = scored.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).select("search", "title_key", "score")
+    first = F.row_number().over(Window.partitionBy("title_key").orderBy("doc_key"))
+    documents = documents.select("title_key", "doc_key").join(chosen.select("title_key").distinct(), "title_key", "left_semi")
+    return documents.withColumn("place", first).where(F.col("place") <= most).join(chosen, "title_key").select("search", "doc_key", "score")
+
+
+def top_k_hits(scored: DataFrame, k: int = DEFAULT_TOP_K, query: str = "query_id") -> DataFrame:
     """The ``k`` best documents per query, with a 1-based ``rank``.
 
     Scores are rounded before ranking and ties go to the smaller ``doc_key``.
@@ -277,6 +252,6 @@ def top_k_hits(scored: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
     shuffle, so a query matching a large share of the corpus sends at most
     ``k`` rows per map task.
     """
-    w = Window.partitionBy("query_id").orderBy(F.col("rscore").desc(), F.col("doc_key").asc())
+    w = Window.partitionBy(query).orderBy(F.col("rscore").desc(), F.col("doc_key").asc())
     ranked = scored.withColumn("rscore", F.round(F.col("score"), SCORE_DIGITS)).withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", F.col("rscore").alias("score"), "doc_key")
+    return ranked.where(F.col("rank") <= k).select(query, "rank", F.col("rscore").alias("score"), "doc_key")

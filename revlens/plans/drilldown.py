@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revlens.operators import profiles, results
 from revlens.operators import summaries as summary_ops
 from revlens.plans.cleaning import run_canonical_reviews
-from revlens.plans.search import SEARCH_REVIEWS_SQL, search_reviews, staged_documents
+from revlens.plans.search import PICKED_RESULTS_SQL, asked_depths, search_reviews, staged_documents
 from revlens.plans.summaries import CUSTOMER_SUMMARY_SQL, PRODUCT_DAILY_SQL
 from revlens.sources.feeds import read_table
 from revlens.sources.staging import stage_table
@@ -26,28 +26,27 @@ def staged_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage_table(run_canonical_reviews(spark, tables_dir), label="canonical-reviews")
 
 
-def ranked_results(spark: SparkSession, tables_dir: str, canonical: DataFrame | None = None) -> DataFrame:
-    docs = staged_documents(spark, tables_dir, canonical)
-    return search_reviews(docs, read_table(spark, tables_dir, "search_requests"))
+def sorted_results(spark: SparkSession, tables_dir: str, canonical: DataFrame | None = None) -> DataFrame:
+    """Each pick's result table in the pick's sort order, long enough for the deepest page picked from its search."""
+    picks = read_table(spark, tables_dir, "hit_selections")
+    requests = read_table(spark, tables_dir, "search_requests").join(picks.select("query_id").distinct(), "query_id", "left_semi")
+    found = search_reviews(staged_documents(spark, tables_dir, canonical), requests, depths=asked_depths(picks))
+    return results.sort_results(found, picks)
 
 
 def run_sort_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pick's result table in the pick's sort order."""
-    ordered = results.sort_results(ranked_results(spark, tables_dir), read_table(spark, tables_dir, "hit_selections"))
-    return ordered.select("selection_id", "query_id", "position", "rank", "doc_key", "customer_id", "product_id")
+    return sorted_results(spark, tables_dir).select("selection_id", "query_id", "position", "rank", "doc_key", "customer_id", "product_id")
 
 
 def run_page_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows on each pick's displayed page."""
-    ordered = results.sort_results(ranked_results(spark, tables_dir), read_table(spark, tables_dir, "hit_selections"))
-    return results.page_results(ordered).select("selection_id", "query_id", "page", "row_in_page", "position", "rank", "doc_key")
+    page = results.page_results(sorted_results(spark, tables_dir))
+    return page.select("selection_id", "query_id", "page", "row_in_page", "position", "rank", "doc_key")
 
 
 def picked_hits(spark: SparkSession, tables_dir: str, canonical: DataFrame | None = None) -> DataFrame:
-    ordered = results.sort_results(
-        ranked_results(spark, tables_dir, canonical), read_table(spark, tables_dir, "hit_selections")
-    )
-    return results.select_hit(ordered).select(*PICK_COLUMNS)
+    return results.select_hit(sorted_results(spark, tables_dir, canonical)).select(*PICK_COLUMNS)
 
 
 def run_select_hit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,7 +142,7 @@ def _sort_key_sql(i: int) -> str:
 
 # Each pick's results in its own sort order, 0-based positions.
 SORT_RESULTS_SQL = f"""
-WITH res AS ({SEARCH_REVIEWS_SQL}),
+WITH res AS ({PICKED_RESULTS_SQL}),
 picks AS (SELECT DISTINCT ON (selection_id) * FROM hit_selections),
 pairs AS (SELECT p.selection_id, p.sort_by, p.page, p.row_on_page, r.* FROM picks p JOIN res r USING (query_id))
 SELECT selection_id, query_id,

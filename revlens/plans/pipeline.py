@@ -10,9 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.operators.search import build_index, write_segment
 from revlens.operators.summaries import customer_summary, product_daily
 from revlens.plans.cleaning import run_canonical_reviews
-from revlens.plans.search import build_index, review_documents
+from revlens.plans.search import review_documents
 from revlens.sources.constraints import check_constraints
 from revlens.sources.schemas import CUSTOMER_SUMMARY, PRODUCT_DAILY
 from revlens.sources.sinks import conform_to_schema, write_documents, write_keyed_table
@@ -71,7 +72,7 @@ def build(
     docs = review_documents(reviews)
     write_documents(docs, f"{base}/documents", mode=mode)
     stored_docs = reviews.sparkSession.read.parquet(f"{base}/documents")
-    build_index(stored_docs, f"{base}/index", mode)
+    write_segment(build_index(stored_docs), f"{base}/index", "full", mode)
     return BuildOutputs(reviews, stored_customers, stored_daily, stored_docs, report)
 
 

@@ -2,34 +2,31 @@
 
 A table of dashboard requests is answered in one job: each request's input
 is split into a title query and an optional body query, documents whose
-title matches are scored (body keywords only add to the score), the best ten
-per request are kept, and only those winners fetch their text for display.
+title matches are scored (body keywords only add to the score), the best
+are kept, and only those winners fetch their text for display.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.expressions import format_date, strip_line_breaks, strip_quote_entities, verified_mark
-from revlens.operators.joins import MAX_BROADCAST_ROWS
+from revlens.operators.results import PAGE_SIZE
 from revlens.operators.search import (
     DEFAULT_TOP_K,
-    SCORE_DIGITS,
     SearchIndex,
-    all_query_terms,
+    add_to_index,
+    best_hits,
+    build_index,
     document_key,
-    index_for_queries,
-    read_search_index,
-    search_title,
-    search_title_and_body,
-    term_statistics,
-    top_k_hits,
-    write_search_index,
+    prepare_searches,
+    read_index,
+    term_postings,
 )
 from revlens.plans.cleaning import CANONICAL_REVIEWS_SQL, run_canonical_reviews
 from revlens.plans.requests import SPLIT_SEARCH_INPUT_SQL, split_search_input
 from revlens.sources.feeds import read_table
-from revlens.sources.staging import run_folder, stage_table
 from revlens.sources.schemas import CANONICAL_COLUMNS, SEARCH_DOCUMENT_COLUMNS
+from revlens.sources.staging import run_folder, stage_table
 
 # Columns of a search result row, in display order after the ranking columns.
 RESULT_COLUMNS = ["query_id", "rank", "score", "doc_key", *SEARCH_DOCUMENT_COLUMNS]
@@ -44,17 +41,13 @@ def review_documents(canonical: DataFrame) -> DataFrame:
     return canonical.select(document_key(CANONICAL_COLUMNS).alias("doc_key"), *SEARCH_DOCUMENT_COLUMNS)
 
 
-def display_hits(hits: DataFrame, docs: DataFrame, hit_rows_bound: int | None = None) -> DataFrame:
+def display_hits(hits: DataFrame, docs: DataFrame) -> DataFrame:
     """Join ranked hits to their documents and format them for display.
 
     The verified flag becomes a check mark, line-break tags and quote
     entities are deleted from the body, and the date is rendered as text.
-    ``hits`` is broadcast when its row bound (requests times ``k``) is known
-    to be small; the documents are never broadcast.
     """
-    side = F.broadcast(hits) if hit_rows_bound is not None and hit_rows_bound <= MAX_BROADCAST_ROWS else hits
-    joined = docs.join(side, "doc_key")
-    return joined.select(
+    return docs.join(hits, "doc_key").select(
         "query_id",
         "rank",
         "score",
@@ -69,22 +62,30 @@ def display_hits(hits: DataFrame, docs: DataFrame, hit_rows_bound: int | None =
     )
 
 
-def search_reviews(
-    docs: DataFrame, requests: DataFrame, index: SearchIndex | None = None, k: int = DEFAULT_TOP_K
-) -> DataFrame:
-    """Top ``k`` review hits for every distinct request, formatted for display.
+def ranked_hits(docs: DataFrame, queries: DataFrame, index: SearchIndex | None = None) -> DataFrame:
+    """(query_id, rank, score, doc_key) for ``queries`` (query_id, title_query, body_query and, if they want more or
+    less than ten hits, depth).  Without a stored ``index``, one of the queries' words is built."""
+    if "depth" not in queries.columns:
+        queries = queries.withColumn("depth", F.lit(DEFAULT_TOP_K))
+    searches = prepare_searches(queries)
+    return best_hits(index or build_index(docs, searches), searches)
+
 
-    With a stored ``index`` the search reads it; without, postings are built
-    for the requests' terms only.
+def search_reviews(docs: DataFrame, requests: DataFrame, index: SearchIndex | None = None, depths: DataFrame | None = None) -> DataFrame:
+    """The best review hits for every distinct request, formatted for display.
+
+    ``depths`` (query_id, depth) tells how many hits a request wants; others get ten.
     """
     queries = split_search_input(requests)
-    if index is None:
-        index, qterm_rows = index_for_queries(docs, queries)
-    else:
-        qterm_rows = all_query_terms(queries).count()
-    # Only queries with a title term can have hits, so k per query term bounds them.
-    hits = top_k_hits(search_title_and_body(index, queries, qterm_rows), k)
-    return display_hits(hits, docs, hit_rows_bound=qterm_rows * k)
+    if depths is not None:
+        queries = queries.join(depths, "query_id", "left").withColumn("depth", F.coalesce("depth", F.lit(DEFAULT_TOP_K)))
+    return display_hits(stage_table(ranked_hits(docs, queries, index), label="search-hits"), docs)
+
+
+def asked_depths(picks: DataFrame) -> DataFrame:
+    """(query_id, depth): as many hits as fill each search's result table up to the deepest page that a pick is on."""
+    last_page = F.greatest(F.max("page"), F.lit(0)).cast("long")
+    return picks.groupBy("query_id").agg(((last_page + 1) * PAGE_SIZE).alias("depth"))
 
 
 # ---------------------------------------------------------------------------
@@ -95,26 +96,15 @@ def load_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review_documents(run_canonical_reviews(spark, tables_dir))
 
 
-def build_index(docs: DataFrame, path: str | None = None, mode: str = "errorifexists") -> SearchIndex:
-    """Build the index of ``docs`` and store it (by default in a staging folder)."""
-    target = path or run_folder(docs.sparkSession, "search-index")
-    write_search_index(term_statistics(docs), target, mode)
-    return read_search_index(docs.sparkSession, target)
-
-
 def staged_documents(spark: SparkSession, tables_dir: str, canonical: DataFrame | None = None) -> DataFrame:
     """Search documents computed once and read back from storage."""
     source = canonical if canonical is not None else run_canonical_reviews(spark, tables_dir)
     return stage_table(review_documents(source), label="search-documents")
 
 
-def _queries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return split_search_input(read_table(spark, tables_dir, "search_requests"))
-
-
-def _reported(scored: DataFrame) -> DataFrame:
-    """Scores as reported: rounded to the places ranking uses."""
-    return scored.select("query_id", "doc_key", F.round("score", SCORE_DIGITS).alias("score"))
+def _queries(spark: SparkSession, tables_dir: str, which: Column | None = None) -> DataFrame:
+    requests = read_table(spark, tables_dir, "search_requests")
+    return split_search_input(requests if which is None else requests.where(which))
 
 
 def run_review_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,39 +112,42 @@ def run_review_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_term_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return term_statistics(load_documents(spark, tables_dir)).postings
+    return term_postings(load_documents(spark, tables_dir))
 
 
 def run_term_document_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return term_statistics(load_documents(spark, tables_dir)).term_stats
+    return run_term_postings(spark, tables_dir).groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
 
 
 def run_search_title(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every title match of every distinct request's title query, scored."""
-    queries = _queries(spark, tables_dir)
-    index, rows = index_for_queries(staged_documents(spark, tables_dir), queries)
-    return _reported(search_title(index, queries, rows))
+    """The ten best matches of every distinct request's title query."""
+    queries = _queries(spark, tables_dir).withColumn("body_query", F.lit(None).cast("string"))
+    return ranked_hits(staged_documents(spark, tables_dir), queries)
 
 
 def run_search_default(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Title matches of the requests that were null or empty (the default search)."""
-    requests = read_table(spark, tables_dir, "search_requests")
-    queries = split_search_input(requests.where(F.col("search_input").isNull() | (F.col("search_input") == "")))
-    index, rows = index_for_queries(staged_documents(spark, tables_dir), queries)
-    return _reported(search_title(index, queries, rows))
+    """The ten best matches of the default search, for the requests that were null or empty."""
+    blank = F.col("search_input").isNull() | (F.col("search_input") == "")
+    return ranked_hits(staged_documents(spark, tables_dir), _queries(spark, tables_dir, blank))
 
 
 def run_search_title_and_body(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every title match of every request, with body keywords added to the score."""
-    queries = _queries(spark, tables_dir)
-    index, rows = index_for_queries(staged_documents(spark, tables_dir), queries)
-    return _reported(search_title_and_body(index, queries, rows))
+    """The ten best matches of the requests that favour words in bodies."""
+    return ranked_hits(staged_documents(spark, tables_dir), _queries(spark, tables_dir).where("body_query IS NOT NULL"))
 
 
 def run_top_k_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    queries = _queries(spark, tables_dir)
-    index, rows = index_for_queries(staged_documents(spark, tables_dir), queries)
-    return top_k_hits(search_title_and_body(index, queries, rows))
+    """The ten best matches of every request."""
+    return ranked_hits(staged_documents(spark, tables_dir), _queries(spark, tables_dir))
+
+
+def run_search_stored_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches of every request, from a stored index to which the latest year's reviews were added later."""
+    docs, path = staged_documents(spark, tables_dir), run_folder(spark, "search-index")
+    latest = F.coalesce(F.year("review_date") == docs.agg(F.max(F.year("review_date"))).first()[0], F.lit(False))
+    add_to_index(docs.where(~latest), path, "earlier")
+    add_to_index(docs, path, "latest")
+    return ranked_hits(docs, _queries(spark, tables_dir), read_index(spark, path))
 
 
 def run_search_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,48 +208,52 @@ body AS (SELECT query_id, doc_key, sum(w) AS s FROM contrib WHERE field = 'body'
 scored AS (SELECT t.query_id, t.doc_key, t.s + coalesce(b.s, 0) AS score FROM title t LEFT JOIN body b USING (query_id, doc_key))
 """
 
-# Title matches (with body boosts) of every distinct request, scored.
-SEARCH_TITLE_AND_BODY_SQL = (
-    "WITH " + _SCORES.replace("__REQUESTS__", SPLIT_SEARCH_INPUT_SQL) + " SELECT query_id, doc_key, round(score, 6) AS score FROM scored"
-)
-
-# Title-only scores of every distinct request's title query.
-SEARCH_TITLE_SQL = (
-    "WITH "
-    + _SCORES.replace("__REQUESTS__", f"SELECT query_id, title_query, NULL AS body_query FROM ({SPLIT_SEARCH_INPUT_SQL})")
-    + " SELECT query_id, doc_key, round(score, 6) AS score FROM scored"
-)
-
-# Title matches of the default search, for null or empty requests.
-SEARCH_DEFAULT_SQL = (
-    "WITH "
-    + _SCORES.replace(
-        "__REQUESTS__",
-        "SELECT DISTINCT query_id, 'Amazon' AS title_query, NULL AS body_query FROM search_requests "
-        "WHERE search_input IS NULL OR search_input = ''",
-    )
-    + " SELECT query_id, doc_key, round(score, 6) AS score FROM scored"
-)
 
-_RANKED = (
-    "WITH "
-    + _SCORES.replace("__REQUESTS__", SPLIT_SEARCH_INPUT_SQL)
-    + """, ranked AS (
+def _ranked_sql(requests: str) -> str:
+    return (
+        "WITH "
+        + _SCORES.replace("__REQUESTS__", requests)
+        + """, ranked AS (
   SELECT query_id, doc_key, round(score, 6) AS score,
          row_number() OVER (PARTITION BY query_id ORDER BY round(score, 6) DESC, doc_key) AS rank
   FROM scored)
 """
-)
+    )
+
+
+_BEST_TEN = " SELECT query_id, rank, score, doc_key FROM ranked WHERE rank <= 10"
 
 # The ten best hits per request.
-TOP_K_HITS_SQL = _RANKED + " SELECT query_id, rank, score, doc_key FROM ranked WHERE rank <= 10"
+TOP_K_HITS_SQL = _ranked_sql(SPLIT_SEARCH_INPUT_SQL) + _BEST_TEN
 
-# Display rows of the ten best hits per request.
-SEARCH_REVIEWS_SQL = (
-    _RANKED
-    + f""" SELECT r.query_id, r.rank, r.score, r.doc_key, d.customer_id, d.product_id, d.product_title, d.star_rating,
+# The ten best hits per request, by title alone.
+SEARCH_TITLE_SQL = _ranked_sql(f"SELECT query_id, title_query, NULL AS body_query FROM ({SPLIT_SEARCH_INPUT_SQL})") + _BEST_TEN
+
+# The ten best hits of the requests with words for bodies.
+SEARCH_TITLE_AND_BODY_SQL = _ranked_sql(f"SELECT * FROM ({SPLIT_SEARCH_INPUT_SQL}) WHERE body_query IS NOT NULL") + _BEST_TEN
+
+# The ten best hits of the default search, for null or empty requests.
+SEARCH_DEFAULT_SQL = (
+    _ranked_sql(
+        "SELECT DISTINCT query_id, 'Amazon' AS title_query, NULL AS body_query FROM search_requests "
+        "WHERE search_input IS NULL OR search_input = ''"
+    )
+    + _BEST_TEN
+)
+
+_DISPLAYED = f""" SELECT r.query_id, r.rank, r.score, r.doc_key, d.customer_id, d.product_id, d.product_title, d.star_rating,
        CASE WHEN d.verified_purchase THEN '✔️' WHEN NOT d.verified_purchase THEN '' END AS verified_purchase,
        replace(replace(d.review_body, '<br />', ''), '&#34;', '') AS review_body,
        strftime(d.review_date, '%Y-%m-%d') AS review_date
-FROM ranked r JOIN ({REVIEW_DOCUMENTS_SQL}) d USING (doc_key) WHERE r.rank <= 10"""
+FROM ranked r JOIN ({REVIEW_DOCUMENTS_SQL}) d USING (doc_key)"""
+
+# Display rows of the ten best hits per request.
+SEARCH_REVIEWS_SQL = _ranked_sql(SPLIT_SEARCH_INPUT_SQL) + _DISPLAYED + " WHERE r.rank <= 10"
+
+# Display rows down to the deepest page that a pick is on.
+PICKED_RESULTS_SQL = (
+    _ranked_sql(SPLIT_SEARCH_INPUT_SQL)
+    + _DISPLAYED
+    + """ JOIN (SELECT query_id, (greatest(max(page), 0)::BIGINT + 1) * 10 AS depth FROM hit_selections GROUP BY query_id) p USING (query_id)
+WHERE r.rank <= p.depth"""
 )

@@ -4,8 +4,7 @@ import re
 
 from revlens.operators.summaries import customer_summary, product_daily
 from revlens.plans import cleaning, moderation, requests, steps
-from revlens.plans.search import search_reviews
-from revlens.sources.feeds import read_table
+from revlens.plans.search import load_documents, ranked_hits
 from revlens.sources.staging import stage_table
 
 
@@ -51,33 +50,18 @@ def test_top_k_uses_a_partial_group_limit(spark, sf0001):
     docs = stage_table(cleaning.run_canonical_reviews(spark, sf0001).selectExpr(
         "md5(cast(rand() as string)) as doc_key", "customer_id", "product_id", "product_title", "star_rating",
         "verified_purchase", "review_body", "review_date"), label="plan-test-docs")
-    result = search_reviews(docs, read_table(spark, sf0001, "search_requests"))
+    result = ranked_hits(docs, requests.run_split_search_input(spark, sf0001))
     result.count()
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert plan.count("WindowGroupLimit") >= 2
 
 
-def test_stored_index_lookup_pushes_terms_to_the_scan(spark, sf0001, scratch):
-    import os
+def test_stored_index_lookup_reads_only_the_folders_of_its_words(spark, sf0001, scratch):
+    """A word lies in one of 64 folders, so a search for one word opens only files of that folder."""
+    from revlens.operators.search import _asked_for, add_to_index, prepare_searches, read_index
 
-    from revlens.operators.search import read_search_index, search_title, term_statistics, write_search_index
-    from revlens.plans.search import load_documents
-
-    path = os.path.join(scratch, "index")
-    write_search_index(term_statistics(load_documents(spark, sf0001)), path)
-    requests = spark.createDataFrame([(1, "red widget")], "query_id long, search_input string")
-    scored = search_title(read_search_index(spark, path), requests_split(requests))
-    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
-    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    try:
-        plan = plan_of(scored)
-    finally:
-        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
-    pushed = [line for line in plan.splitlines() if "PushedFilters" in line and "postings" in line]
-    assert pushed and all("In(term, [" in line for line in pushed)
-
-
-def requests_split(requests):
-    from revlens.plans.requests import split_search_input
-
-    return split_search_input(requests)
+    add_to_index(load_documents(spark, sf0001), scratch, "all")
+    queries = spark.createDataFrame([(1, "notebook", None, 10)], "query_id long, title_query string, body_query string, depth long")
+    found = _asked_for(read_index(spark, scratch).titles, prepare_searches(queries).terms_of("title"))
+    assert found.count() > 0
+    assert re.search(r"PartitionFilters: \[[^\]]*\(shard#\d+ = \d+\)", plan_of(found))

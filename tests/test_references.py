@@ -34,6 +34,7 @@ MERGED = [
     ("search_default", search.run_search_default, search.SEARCH_DEFAULT_SQL),
     ("search_title_and_body", search.run_search_title_and_body, search.SEARCH_TITLE_AND_BODY_SQL),
     ("top_k_hits", search.run_top_k_hits, search.TOP_K_HITS_SQL),
+    ("search_stored_index", search.run_search_stored_index, search.TOP_K_HITS_SQL),
     ("search_reviews", search.run_search_reviews, search.SEARCH_REVIEWS_SQL),
     ("sort_results", drilldown.run_sort_results, drilldown.SORT_RESULTS_SQL),
     ("page_results", drilldown.run_page_results, drilldown.PAGE_RESULTS_SQL),

@@ -8,9 +8,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from revlens.operators.search import search_title_and_body, term_statistics, top_k_hits
+from revlens.operators.search import top_k_hits
 from revlens.plans.requests import split_search_input
-from revlens.plans.search import search_reviews
+from revlens.plans.search import ranked_hits, search_reviews
 
 CORPUS = [
     ("d1", "red widget", "works great"),
@@ -32,8 +32,7 @@ def docs(spark):
 
 def ranked(spark, docs, text):
     requests = spark.createDataFrame([(1, text)], "query_id long, search_input string")
-    scored = search_title_and_body(term_statistics(docs), split_search_input(requests))
-    return [(r.doc_key, r.score) for r in top_k_hits(scored).orderBy("rank").collect()]
+    return [(r.doc_key, r.score) for r in ranked_hits(docs, split_search_input(requests)).orderBy("rank").collect()]
 
 
 @pytest.mark.parametrize(

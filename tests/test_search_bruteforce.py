@@ -6,15 +6,15 @@ compared after rounding to six places.
 """
 
 import math
+import uuid
 from collections import Counter
 
 import regex
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
-from revlens.operators.search import search_title_and_body, term_statistics, top_k_hits
-from revlens.plans.requests import split_search_input
-from revlens.plans.search import load_documents
+from revlens.operators.search import add_to_index, read_index, term_postings
+from revlens.plans.search import load_documents, ranked_hits
 
 TOKEN = regex.compile(r"[\p{L}\p{M}\p{N}_]+(?:['’.][\p{L}\p{M}\p{N}_]+)*")
 K1, B = 1.2, 0.75
@@ -66,37 +66,41 @@ def py_scores(docs, title_query, body_query):
 def test_postings_match_brute_force(spark, sf0001):
     docs = load_documents(spark, sf0001)
     rows = [r.asDict() for r in docs.select("doc_key", "product_title", "review_body").collect()]
-    got = Counter(tuple(r) for r in term_statistics(docs).postings.select("field", "term", "doc_key", "tf", "dl").collect())
+    got = Counter(tuple(r) for r in term_postings(docs).collect())
     assert got == py_postings(rows)
 
 
 WORDS = ["red", "blue", "widget", "gear", "bolt", "broke", "works", "great", "fast", "don't", "v2.0", "été", "x_y"]
-doc_strategy = st.lists(
-    st.tuples(st.lists(st.sampled_from(WORDS), min_size=0, max_size=5), st.lists(st.sampled_from(WORDS), min_size=0, max_size=8)),
+titles = st.lists(st.lists(st.sampled_from(WORDS), max_size=5).map(" ".join), min_size=1, max_size=8)
+bodies = st.lists(st.lists(st.sampled_from(WORDS), max_size=8).map(" ".join), min_size=1, max_size=40)
+queries_strategy = st.lists(
+    st.tuples(
+        st.lists(st.sampled_from(WORDS + ["RED", "Widget"]), max_size=4).map(" ".join),
+        st.one_of(st.none(), st.lists(st.sampled_from(WORDS), max_size=3).map(" ".join)),
+        st.integers(1, 12),
+    ),
     min_size=1,
-    max_size=12,
-)
-query_strategy = st.tuples(
-    st.lists(st.sampled_from(WORDS + ["RED", "Widget"]), min_size=0, max_size=3),
-    st.one_of(st.none(), st.lists(st.sampled_from(WORDS), min_size=0, max_size=3)),
+    max_size=6,
 )
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(corpus=doc_strategy, query=query_strategy)
-def test_scores_and_top_k_match_brute_force(spark, corpus, query):
+@settings(max_examples=10, deadline=None, phases=[Phase.explicit, Phase.generate], suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(titles=titles, bodies=bodies, asked=queries_strategy, stored=st.booleans())
+def test_hits_match_brute_force(spark, scratch, titles, bodies, asked, stored):
+    """Few titles with many reviews each, repeated searches, and other numbers of hits; also from an index stored in two parts."""
     # Random word salad documents, made up for the test.
-    docs = [{"doc_key": f"k{i:03d}", "product_title": " ".join(t), "review_body": " ".join(b)} for i, (t, b) in enumerate(corpus)]
-    title_words, body_words = query
-    text = " ".join(title_words) + ("" if body_words is None else "+" + " ".join(body_words))
-    df = spark.createDataFrame([(d["doc_key"], d["product_title"], d["review_body"]) for d in docs],
-                               "doc_key string, product_title string, review_body string")
-    requests = spark.createDataFrame([(1, text)], "query_id long, search_input string")
-    queries = split_search_input(requests)
-    q = queries.first()
-    want = py_scores(docs, q.title_query, q.body_query)
-    scored = search_title_and_body(term_statistics(df), queries)
-    got = {r.doc_key: round(r.score, 6) for r in scored.collect()}
-    assert got == want
-    top = [r.doc_key for r in top_k_hits(scored).orderBy("rank").collect()]
-    assert top == [k for k, _ in sorted(want.items(), key=lambda kv: (-kv[1], kv[0]))][:10]
+    docs = [{"doc_key": f"k{i * 7 % 41:03d}", "product_title": titles[i * i % len(titles)], "review_body": b} for i, b in enumerate(bodies)]
+    df = spark.createDataFrame([tuple(d.values()) for d in docs], "doc_key string, product_title string, review_body string")
+    queries = spark.createDataFrame([(i, *q) for i, q in enumerate(asked + asked[:1])], "query_id long, title_query string, body_query string, depth long")
+    index = None
+    if stored:
+        path = f"{scratch}/{uuid.uuid4().hex}"
+        add_to_index(df.where("doc_key < 'k020'"), path, "first")
+        add_to_index(df, path, "second")
+        index = read_index(spark, path)
+    want = {}
+    for i, (title, body, depth) in enumerate(asked + asked[:1]):
+        scores = py_scores(docs, title, body)
+        best = sorted(scores.items(), key=lambda kv: (-kv[1], kv[0]))[:depth]
+        want |= {(i, rank): hit for rank, hit in enumerate(best, 1)}
+    assert {(r.query_id, r["rank"]): (r.doc_key, r.score) for r in ranked_hits(df, queries, index).collect()} == want
