@@ -17,20 +17,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.texts import Words, text_slices
-from revlens.sources.staging import run_folder, stage_table
+from revlens.sources.staging import stage_table
 
 #: Terms are runs of ASCII letters and digits and of all characters beyond ASCII.
 _BETWEEN = ~np.isin(np.arange(256), [*b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", *range(128, 256)])
-_TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: A range of documents is closed once it has this many points or documents.
 _MOST_POINTS, _MOST_DOCUMENTS = 1 << 20, 1 << 13
-_MOST_PER_FILE = 4
 #: Item terms that are searched for in one pass over the treaps.
 MOST_TERMS = 1 << 20
 #: Column ranges opened at once.
 _OPENED = 64
 _BITS_SET = np.array([bin(x).count("1") for x in range(16)], np.int64)
-_TREAP = "docs array<long>, terms array<long>, holders array<int>, top int, quarters binary, drops array<int>"
+_PARTS = {"docs": np.int64, "terms": np.uint64, "holders": np.int32, "quarters": np.uint8, "drops": np.int32}
+_TREAP = ", ".join(f"{name} binary" for name in _PARTS) + ", top int"
 
 
 def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -71,20 +70,36 @@ def _treap(docs: np.ndarray, hashes: np.ndarray, columns: np.ndarray, impacts: n
         quarters.append(np.bitwise_or.reduceat(np.left_shift(1, (places & np.uint64(3)).astype(np.int64)), first))
         places, tops = around[first], above
     whole = [np.concatenate(x[::-1]) if x else np.zeros(0, np.int64) for x in (quarters, drops)]
-    return {"docs": docs, "terms": terms.view(np.int64), "holders": holders.astype(np.int32), "top": int(tops[0]), "quarters": whole[0].astype(np.uint8).tobytes(), "drops": whole[1].astype(np.int32)}
+    parts = {"docs": docs, "terms": terms, "holders": holders, "quarters": whole[0], "drops": whole[1]}
+    return {name: _packed(values.astype(_PARTS[name])) for name, values in parts.items()} | {"top": int(tops[0])}
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed numbers after their size in bytes; Spark then has little to hold and to copy."""
+    return values.nbytes.to_bytes(8, "little") + pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(batch: pa.RecordBatch, name: str, row: int) -> np.ndarray:
+    packed = batch.column(name)[row].as_py()
+    return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd"), _PARTS[name])
 
 
 def _depth(terms: int, docs: int) -> int:
     return max(terms - 1, docs - 1).bit_length()
 
 
+def _size_batches(batches):
+    for part in text_slices(batches):
+        sizes = np.diff(Words(part.column("text"), _BETWEEN).row)
+        yield pa.RecordBatch.from_arrays([pa.array([int((sizes > 0).sum())]), pa.array([int(sizes.sum())])], ["documents", "terms"])
+
+
 def _treap_batches(batches, documents: int, all_terms: int):
     held, points, docs = [], 0, 0
 
     def close():
         ids, hashes, columns, impacts = (np.concatenate(x) for x in zip(*held))
-        row = _treap(ids, hashes, columns, impacts)
-        return pa.RecordBatch.from_pylist([row], pa.schema([("docs", pa.list_(pa.int64())), ("terms", pa.list_(pa.int64())), ("holders", pa.list_(pa.int32())), ("top", pa.int32()), ("quarters", pa.binary()), ("drops", pa.list_(pa.int32()))]))
+        return pa.RecordBatch.from_pylist([_treap(ids, hashes, columns, impacts)], pa.schema([*((name, pa.binary()) for name in _PARTS), ("top", pa.int32())]))
 
     for part in text_slices(batches):
         hashes, owner, times, sizes = _terms(part.column("text"))
@@ -119,27 +134,24 @@ def build_index(docs: DataFrame) -> Index:
     folder and takes about as much room as the texts.
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    size = F.regexp_count("text", F.lit(_TERM))
-    documents, terms = texts.select(size.alias("n")).agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
+    sizes = texts.select("text").mapInArrow(_size_batches, "documents long, terms long")
+    documents, terms = sizes.agg(F.coalesce(F.sum("documents"), F.lit(0)), F.coalesce(F.sum("terms"), F.lit(0))).first()
     treaps = texts.mapInArrow(lambda b: _treap_batches(b, documents, terms), _TREAP)
-    path = run_folder(docs.sparkSession, "search-treaps")
-    treaps.write.option("maxRecordsPerFile", _MOST_PER_FILE).parquet(path)  # a reader holds all treaps of a file
-    return Index(docs.sparkSession.read.parquet(path), documents)
+    return Index(stage_table(treaps, label="search-treaps"), documents)
 
 
 class _Grid:
     """A stored treap, opened for searching."""
 
-    def __init__(self, row: dict):
-        self.docs, self.terms = row["docs"].values.to_numpy(), row["terms"].values.to_numpy().view(np.uint64)
-        quarters, drops = np.frombuffer(row["quarters"].as_py(), np.uint8), row["drops"].values.to_numpy()
+    def __init__(self, batch: pa.RecordBatch, row: int):
+        self.docs, self.terms, quarters, drops = (_unpacked(batch, name, row) for name in ("docs", "terms", "quarters", "drops"))
         self.depth = _depth(len(self.terms), len(self.docs))
         inside = _BITS_SET[quarters]
         # Quarters follow each other level by level, so a quarter's parts start after the whole grid and all parts before.
         self.first = np.append(1 + np.cumsum(inside) - inside, 0)
         self.quarters = np.append(quarters, 0).astype(np.int64)
         self.tops = np.empty(len(drops) + 2, np.int64)
-        self.tops[0], self.tops[-1] = row["top"].as_py(), 0
+        self.tops[0], self.tops[-1] = batch.column("top")[row].as_py(), 0
         begin, end = 0, 1
         for _ in range(self.depth):
             parts = inside[begin:end]
@@ -197,8 +209,8 @@ def _ranked(scores: np.ndarray, ids: np.ndarray, most: int) -> tuple[np.ndarray,
 def _holder_batches(batches, wanted: np.ndarray):
     """In how many documents of each range the wanted terms stand."""
     for batch in batches:
-        for terms, holders in zip(batch.column("terms"), batch.column("holders")):
-            hashes, counts = terms.values.to_numpy(), holders.values.to_numpy()
+        for row in range(batch.num_rows):
+            hashes, counts = _unpacked(batch, "terms", row).view(np.int64), _unpacked(batch, "holders", row)
             here = np.isin(hashes, wanted, assume_unique=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes[here]), pa.array(counts[here].astype(np.int64))], ["term", "df"])
 
@@ -207,7 +219,7 @@ def _search_batches(batches, items: list[tuple], most: int):
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(items)
     for batch in batches:
         for k in range(batch.num_rows):
-            grid = _Grid({name: batch.column(name)[k] for name in batch.schema.names})
+            grid = _Grid(batch, k)
             found = [grid.best(terms, weights, most, f) for (_, terms, weights), f in zip(items, found)]
     for (item, _, _), (scores, ids) in zip(items, found):
         yield pa.RecordBatch.from_arrays([pa.array([item] * len(ids), pa.int64()), pa.array(ids), pa.array(scores)], ["item_id", "doc_id", "score"])
