@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revlens.llm.texts import text_slices
+from revlens.llm.texts import Words, mix, text_slices
 from revlens.llm.toxicity import NOT_LETTERS
 
 Q = 8
@@ -50,19 +50,23 @@ class PassageIndex:
     grams: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]  # by number of words: hashes of short items, sorted, with their ids
 
     @classmethod
     def build(cls, rows: list[tuple[int, str]], edit_rate: float, least_letters: int) -> "PassageIndex":
-        items, grams = [], []
+        items, grams, short = [], [], {}
         for item_id, text in rows:
             letters = _letters(np.frombuffer(text.encode(), np.uint8))[0]
-            if len(letters) >= max(least_letters, Q):
+            if 0 < len(letters) < max(least_letters, Q):
+                words = Words(pa.array([text]), NOT_LETTERS).hash
+                short.setdefault(len(words), []).append((_run_hashes(words, len(words))[0], item_id))
+            elif len(letters):
                 items.append((item_id, letters.tobytes(), min(int(edit_rate * len(letters)), (len(letters) - Q) // Q)))
                 grams.append(_grams(letters))
         every = np.concatenate([*grams, np.zeros(0, np.uint64)])
         order = np.argsort(every, kind="stable")
         sizes = [len(g) for g in grams]
-        return cls(items, every[order], np.repeat(np.arange(len(items)), sizes)[order], np.concatenate([*map(np.arange, sizes), np.zeros(0, int)])[order])
+        return cls(items, every[order], np.repeat(np.arange(len(items)), sizes)[order], np.concatenate([*map(np.arange, sizes), np.zeros(0, int)])[order], {n: tuple(np.array(x) for x in zip(*sorted(found))) for n, found in short.items()})
 
     def table(self) -> np.ndarray:
         """Marks the slots of all q-grams, to pass over most of a text quickly."""
@@ -71,6 +75,40 @@ class PassageIndex:
         return marked
 
 
+def _run_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of all ``n`` words in a row."""
+    runs = words[: max(len(words) - n + 1, 0)]
+    for k in range(1, n):
+        runs = mix(runs * np.uint64(3) + words[k : k + len(runs)])
+    return runs
+
+
+def _short_finds(column: pa.Array, index: PassageIndex):
+    """(row, item id, first byte, byte after the last) of short items that stand in a text word for word."""
+    if not index.short:
+        return
+    words = Words(column, NOT_LETTERS)
+    for n, (hashes, ids) in index.short.items():
+        runs = _run_hashes(words.hash, n)
+        first, last = np.searchsorted(hashes, runs), np.searchsorted(hashes, runs, side="right")
+        for k in np.flatnonzero(last > first).tolist():
+            row = int(np.searchsorted(words.row, k, side="right")) - 1
+            if k + n <= words.row[row + 1]:
+                for item in ids[first[k] : last[k]].tolist():
+                    yield row, item, int(words.start[k]), int(words.end[k + n - 1])
+
+
+def _best_apart(finds: list[dict]) -> list[dict]:
+    """Of finds of one item that overlap, only the one with the fewest edits."""
+    kept = []
+    for find in sorted(finds, key=lambda f: (f["item_id"], f["start"], f["edits"])):
+        if not kept or find["item_id"] != kept[-1]["item_id"] or find["start"] >= kept[-1]["end"]:
+            kept.append(find)
+        elif find["edits"] < kept[-1]["edits"]:
+            kept[-1] = find
+    return kept
+
+
 def banded_alignment(item: np.ndarray, text: np.ndarray, band: int) -> tuple[int, int, int]:
     """Fewest edits that turn ``item`` into some part of ``text``, with that part's start and end.
 
@@ -123,7 +161,16 @@ def _find(column: pa.Array, index: PassageIndex, table: np.ndarray) -> pa.Array:
         bounds = np.cumsum([0, *map(len, raw)])
         letters, place = _letters(data)
         rows = np.searchsorted(place, bounds)
-        found: list[dict] = [{} for _ in raw]
+        found: list[list[dict]] = [[] for _ in raw]
+
+        points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])  # code points before each byte
+
+        def add(row: int, item_id: int, first: int, after: int, edits: int):
+            start, end = (int(points[x] - points[bounds[row]]) for x in (first, after))
+            found[row].append({"item_id": item_id, "start": start, "end": end, "edits": edits})
+
+        for row, item_id, first, after in _short_finds(texts, index):
+            add(row, item_id, first, after, 0)
         for item, diagonal in _candidates(_grams(letters), index, table).tolist():
             item_id, wanted, budget = index.items[item]
             band = 2 * (budget + 1)
@@ -137,11 +184,8 @@ def _find(column: pa.Array, index: PassageIndex, table: np.ndarray) -> pa.Array:
                 exact = letters[a:b].tobytes().find(wanted)
                 edits, start, end = (0, exact, exact + len(wanted)) if exact >= 0 else banded_alignment(np.frombuffer(wanted, np.uint8), letters[a:b], band + 2 * budget)
                 if edits <= budget and end > start:
-                    span = [int(np.count_nonzero((data[bounds[row] : x] & 0xC0) != 0x80)) for x in (place[a + start], place[a + end - 1] + 1)]
-                    known = found[row].get((item_id, span[0] // (len(wanted) + 1)))
-                    if known is None or edits < known["edits"]:
-                        found[row][item_id, span[0] // (len(wanted) + 1)] = {"item_id": item_id, "start": span[0], "end": span[1], "edits": edits}
-        out += [list(f.values()) for f in found]
+                    add(row, item_id, int(place[a + start]), int(place[a + end - 1]) + 1, edits)
+        out += map(_best_apart, found)
     return pa.array(out, pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("edits", pa.int32())])))
 
 
@@ -154,8 +198,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: float =
     and ``edits`` (changed letters, at most ``edit_rate`` of the item's).
 
     Null and empty texts contain nothing.  Items with fewer than
-    ``least_letters`` letters and digits could stand in any text and are not
-    looked for.  The benchmark is sent to the tasks in blocks of about
+    ``least_letters`` letters and digits (in UTF-8 bytes) are found only as whole words without
+    any change.  Of finds of one item that overlap, the closest counts.  The benchmark is sent to the tasks in blocks of about
     ``block_bytes``; each block is held against all documents.
     """
     texts, out = docs.select("doc_id", "text"), None
@@ -166,8 +210,13 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: float =
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.08, least_letters: int = 20, block_bytes: int = 2 << 20) -> DataFrame:
-    """The rows of ``docs`` whose text holds no benchmark item, exactly or with few changes; null texts stay."""
-    for find in _finders(benchmark, edit_rate, least_letters, block_bytes):
+    """The rows of ``docs`` whose text holds no benchmark item, exactly or with few changes; null texts stay.
+
+    Items with fewer than ``least_letters`` letters and digits stand in many
+    texts by chance, so they don't make a text a leak.
+    """
+    letters = F.octet_length(F.regexp_replace("text", "[^0-9A-Za-z\\x{80}-\\x{10FFFF}]", ""))
+    for find in _finders(benchmark.where(letters >= least_letters), edit_rate, 0, block_bytes):
         docs = docs.where(F.size(find(F.col("text"))) == 0)
     return docs
 
