@@ -10,7 +10,7 @@ share; windows whose smallest hash no other document has can't be repeated.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.membership import split_members
@@ -18,6 +18,8 @@ from revlens.llm.texts import Words, mix, text_slices
 from revlens.sources.staging import stage_table
 
 LEAST_WORDS = 20
+#: Documents that keep less than this share of their letters are dropped.
+LEAST_LEFT = 0.25
 #: Marks for the smallest hashes that several documents have: so many bits for each, and at most 128 MB.
 _BITS_EACH, _MOST_BITS = 16, 1 << 30
 PASSAGES = "array<struct<start: int, end: int>>"
@@ -81,14 +83,14 @@ def _window_batches(batches, least_words: int, marks: np.ndarray):
         rows = np.searchsorted(first, words.row)
         place = first - np.repeat(words.row[:-1], np.diff(rows))
         lists = [pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), pa.array(x)) for x in (place.astype(np.int32), hashes.view(np.int64))]
-        yield pa.RecordBatch.from_arrays([part.column("doc_id"), *lists], ["doc_id", "places", "hashes"]).filter(pa.array(np.diff(rows) > 0))
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("version"), *lists], ["doc_id", "version", "places", "hashes"]).filter(pa.array(np.diff(rows) > 0))
 
 
 def _passage_batches(batches, least_words: int):
     """Joins the windows that a document isn't the first to have into passages."""
     for batch in batches:
-        ids, found, words = [], [], []
-        for doc_id, places, hashes, own in zip(*(batch.column(c) for c in ("doc_id", "places", "hashes", "own"))):
+        ids, versions, found, words = [], [], [], []
+        for doc_id, version, places, hashes, own in zip(*(batch.column(c) for c in ("doc_id", "version", "places", "hashes", "own"))):
             at = places.values.to_numpy()
             if own.is_valid:
                 at = at[~np.isin(hashes.values.to_numpy(), own.values.to_numpy())]
@@ -96,10 +98,11 @@ def _passage_batches(batches, least_words: int):
                 gap = np.flatnonzero(np.diff(at) > least_words)
                 start, end = at[np.append(0, gap + 1)], at[np.append(gap, len(at) - 1)] + least_words
                 ids.append(doc_id.as_py())
+                versions.append(version.as_py())
                 found.append([{"start": a, "end": b} for a, b in zip(start.tolist(), end.tolist())])
                 words.append(int((end - start).sum()))
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, kind), pa.array(words, pa.int64())], ["doc_id", "passages", "words"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(versions, pa.int64()), pa.array(found, kind), pa.array(words, pa.int64())], ["doc_id", "version", "passages", "words"])
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -110,22 +113,28 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     ``doc_id``, ``passages`` (their first words, from 0, and the words after
     their last) and ``words`` (how many words they have).  Words are parted by
     white space and compared without regard to ASCII case.  Null and empty
-    texts and rows with a null ``doc_id`` take no part; rows that repeat a
-    ``doc_id`` are read as one.
+    texts and rows with a null ``doc_id`` take no part.  Equal rows are one
+    document; texts that share a ``doc_id`` don't repeat each other, and each
+    has its own row.
 
     Only the first document of each window is looked up and sent back to that
     document; what a document has beyond those is repeated.  So a passage in
     very many documents never gathers in one task.
     """
-    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return _text_passages(docs, least_words).drop("version")
+
+
+def _text_passages(docs: DataFrame, least_words: int) -> DataFrame:
+    """``repeated_passages`` with the ``version`` of each text, which tells texts of one ``doc_id`` apart."""
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version"))
     marks = docs.sparkSession.sparkContext.broadcast(_shared_marks(texts, least_words))
-    windows = texts.mapInArrow(lambda b: _window_batches(b, least_words, marks.value), "doc_id long, places array<int>, hashes array<long>")
+    windows = texts.mapInArrow(lambda b: _window_batches(b, least_words, marks.value), "doc_id long, version long, places array<int>, hashes array<long>")
     windows = stage_table(windows, label="windows")
     first = windows.select("doc_id", F.explode("hashes").alias("hash")).groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
     own = first.groupBy("doc_id").agg(F.collect_list("hash").alias("own"))
-    found = windows.join(own, "doc_id", "left").select("doc_id", "places", "hashes", "own")
-    found = found.mapInArrow(lambda b: _passage_batches(b, least_words), f"doc_id long, passages {PASSAGES}, words long")
-    return found.dropDuplicates(["doc_id"])
+    found = windows.join(own, "doc_id", "left").select("doc_id", "version", "places", "hashes", "own")
+    found = found.mapInArrow(lambda b: _passage_batches(b, least_words), f"doc_id long, version long, passages {PASSAGES}, words long")
+    return found.dropDuplicates(["doc_id", "version"])
 
 
 def _without_passages(column: pa.Array, gone: pa.Array) -> pa.Array:
@@ -142,19 +151,26 @@ def _without_passages(column: pa.Array, gone: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
-def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` without the passages that an earlier document has; documents with nothing left are dropped.
+def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, least_left: float = LEAST_LEFT) -> DataFrame:
+    """``docs`` without the passages that an earlier document has.
 
+    A text that keeps less than ``least_left`` of its letters was a copy with
+    small changes; what is left of it makes no sense, so the row is dropped.
     Columns stay as they are; only ``text`` changes, and ``n_chars`` with it if
     there is one.  Documents without such passages, empty and null texts
     included, are kept unchanged.
     """
-    found = stage_table(repeated_passages(docs, least_words).select("doc_id", "passages"), label="repeated-passages")
+    found = stage_table(_text_passages(docs, least_words).select("doc_id", "version", "passages"), label="repeated-passages")
     perhaps, others = split_members(docs, found.select("doc_id"))
-    found = found.select(F.col("doc_id").alias("__doc"), F.col("passages").alias("__gone"))
-    joined = perhaps.join(found, F.col("doc_id") == F.col("__doc"), "left")
-    changed = joined.where("__gone IS NOT NULL").withColumn("text", F.arrow_udf(_without_passages, "string")("text", "__gone"))
+    found = found.select(F.col("doc_id").alias("__doc"), F.col("version").alias("__version"), F.col("passages").alias("__gone"))
+    joined = perhaps.join(found, (F.col("doc_id") == F.col("__doc")) & (F.xxhash64("text") == F.col("__version")), "left")
+    changed = joined.where("__gone IS NOT NULL").withColumn("__left", F.arrow_udf(_without_passages, "string")("text", "__gone"))
+    changed = changed.where(_letters("__left") > 0).where(_letters("__left") >= least_left * _letters("text")).withColumn("text", F.col("__left"))
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     same = others.union(joined.where("__gone IS NULL").select(*docs.columns))
-    return same.union(changed.where(F.trim("text") != "").select(*docs.columns))
+    return same.union(changed.select(*docs.columns))
+
+
+def _letters(column: str) -> Column:
+    return F.length(F.translate(column, " \t\n\v\f\r", ""))
