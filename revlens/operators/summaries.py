@@ -7,10 +7,14 @@ hot reducer.  No ``repartition`` precedes the aggregate; it would move every
 row before any combining.
 """
 
+import heapq
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revlens.functions.expressions import narrow_count
+from revlens.sources.staging import stage_table
 
 # Summary column for each star level counted in a customer's histogram.
 STAR_COLUMNS = ["one_star", "two_star", "three_star", "four_star", "five_star"]
@@ -73,6 +77,35 @@ def product_daily(reviews: DataFrame) -> DataFrame:
     )
 
 
+# Groups of small keys that are dealt out together, per partition.
+KEY_GROUPS = 16
+
+
 def partition_by_key(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Co-locate rows by ``key`` (for writing files clustered by key)."""
-    return df.repartition(partitions, key) if partitions else df.repartition(key)
+    """Co-locate rows by ``key``, for writing files clustered by key and of similar size.
+
+    A key with more rows than the mean partition is split by the other columns
+    over as many partitions as that takes; every other key stays whole, in a
+    group of keys that goes where there is room.  No partition then has over
+    twice the mean rows, unless one group of small keys has more than that.
+    What passes through the driver is bounded by the number of partitions.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    group = F.pmod(F.xxhash64(key), F.lit(n * KEY_GROUPS)).cast("int")
+    counts = stage_table(df.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n")), label="key-counts")
+    mean = max(1.0, (counts.agg(F.sum("n")).first()[0] or 0) / n)
+    heavy = counts.where(F.col("n") > mean)
+    groups = counts.where(F.col("n") <= mean).groupBy(F.pmod(F.xxhash64("key"), F.lit(n * KEY_GROUPS)).cast("int").alias("group")).agg(F.sum("n").alias("n"))
+    parts = [(r.n / -(-r.n // mean), (r.key, None)) for r in heavy.collect() for _ in range(int(-(-r.n // mean)))]
+    parts += [(r.n, (None, r.group)) for r in groups.collect()]
+    loads, places = [(0.0, p) for p in range(n)], {}
+    for size, name in sorted(parts, key=lambda part: -part[0]):
+        load, place = heapq.heappop(loads)
+        heapq.heappush(loads, (load + size, place))
+        places.setdefault(name, []).append(place)
+    heavy_places = spark.createDataFrame([(k, p) for (k, g), p in places.items() if g is None], T.StructType([T.StructField("_key", df.schema[key].dataType), T.StructField("_own", T.ArrayType(T.IntegerType()))]))
+    group_places = spark.createDataFrame([(g, p[0]) for (_, g), p in places.items() if g is not None], "_group int, _place int")
+    placed = df.join(F.broadcast(heavy_places), F.col(key).eqNullSafe(F.col("_key")), "left").join(F.broadcast(group_places), group == F.col("_group"), "left")
+    own = F.get("_own", F.pmod(F.xxhash64(*df.columns), F.size("_own")).cast("int"))
+    return placed.repartitionById(n, F.coalesce(own, F.col("_place"))).select(*df.columns)

@@ -11,7 +11,7 @@ from revlens.sources.feeds import (
     scan_text_lines,
     table_path,
 )
-from revlens.sources.json_lines import is_json_object, parse_json_column, parse_json_lines
+from revlens.sources.json_lines import parse_json_lines, parse_json_objects
 from revlens.sources.sinks import conform_to_schema, read_jdbc, write_documents, write_jdbc, write_keyed_table
 from revlens.sources.staging import checkpoint_root, run_folder, stage_table
 
@@ -19,8 +19,7 @@ __all__ = [
     "check_constraints",
     "checkpoint_root",
     "conform_to_schema",
-    "is_json_object",
-    "parse_json_column",
+    "parse_json_objects",
     "parse_json_lines",
     "read_jdbc",
     "read_json_records",

@@ -12,21 +12,14 @@ from pyspark.sql import types as T
 _OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
 
 
-def parse_json_column(value: Column, schema: T.StructType) -> Column:
-    """Parse ``value`` into a struct of ``schema``; missing and mistyped fields are null."""
-    return F.from_json(value, schema, _OPTIONS)
+def parse_json_objects(value: Column, schema: T.StructType) -> Column:
+    """The objects in ``value`` as an array of ``schema``; missing and mistyped fields are null.
 
-
-def is_json_object(value: Column, schema: T.StructType) -> Column:
-    """True where ``value`` is one JSON object and nothing else.
-
-    In brackets, such a line is an array of one object; text after the object
-    makes the array invalid or longer.  Fields are read as text, which takes
-    values of every type.
+    The line is read in brackets: one JSON object makes an array of one, text
+    after the object makes the array invalid or longer, and any other value
+    makes its element null.
     """
-    as_text = T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in schema]))
-    only = F.from_json(F.concat(F.lit("["), value, F.lit("]")), as_text, _OPTIONS)
-    return F.coalesce((F.size(only) == 1) & F.get(only, F.lit(0)).isNotNull(), F.lit(False))
+    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema), _OPTIONS)
 
 
 def parse_json_lines(
@@ -43,16 +36,13 @@ def parse_json_lines(
     which case they stay with null fields and a false ``is_record`` column.
     Missing fields parse as null; fields absent from ``schema`` are ignored.
     """
-    parsed = parse_json_column(F.col(value_col), schema)
     # The one-element inline is a barrier for predicate pushdown: without it
     # the optimizer substitutes the parse into every pushed-down filter term
     # and parses each line once per term instead of once.
-    once = lines.select(*keep, F.inline_outer(F.array(F.struct(parsed.alias("_rec"), is_json_object(F.col(value_col), schema).alias("_is_record")))))
-    out = once.select(
-        *keep,
-        *[F.col("_rec").getField(f.name).alias(f.name) for f in schema.fields],
-        F.col("_is_record").alias("is_record"),
-    )
+    once = lines.select(*keep, F.inline_outer(F.array(F.struct(parse_json_objects(F.col(value_col), schema).alias("_all")))))
+    record = F.get("_all", F.lit(0))
+    one = F.coalesce((F.size("_all") == 1) & record.isNotNull(), F.lit(False))
+    out = once.select(*keep, *[F.when(one, record.getField(f.name)).alias(f.name) for f in schema.fields], one.alias("is_record"))
     if keep_malformed:
         return out
     return out.where(F.col("is_record")).drop("is_record")

@@ -18,12 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 BATCH_COLUMN = "batch_id"
 
 
-def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each batch's rows under its id."""
+def changelog_writer(path: str, summarize: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each batch's rows, or what ``summarize`` makes of them, under its id."""
     base = path.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/{BATCH_COLUMN}={batch_id}")
+        summarize(batch).write.mode("overwrite").parquet(f"{base}/{BATCH_COLUMN}={batch_id}")
 
     return write_batch
 
@@ -35,17 +35,21 @@ def start_changelog(
     query_name: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    summarize: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
     """Start ``updates`` (a streaming aggregation) writing to the changelog.
 
+    A stream of plain rows can be written as well; ``summarize`` then
+    aggregates each batch by itself, and reading merges the batches.
+
     By default the query processes what has landed and stops
     (``availableNow``); with ``processing_time`` it keeps running.
     """
     spark = updates.sparkSession
     # An empty first entry fixes the schema, so a stream with no data still reads back.
-    spark.createDataFrame([], updates.schema).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}=-1")
+    summarize(spark.createDataFrame([], updates.schema)).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}=-1")
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        changelog_writer(path)
+        changelog_writer(path, summarize)
     )
     if query_name:
         writer = writer.queryName(query_name)

@@ -7,8 +7,9 @@
 * landing lag: per landing day, line volume, malformed lines, and the delay
   between posting and landing.
 
-All three are stateful aggregations in update mode.  Without a lateness
-bound they are exact over the whole stream, with state growing with the
+The last two are stateful aggregations in update mode; distinct records are
+counted batch by batch and merged when read, since review texts would fill the
+state.  Without a lateness bound the aggregations are exact over the whole stream, with state growing with the
 number of keys (use the RocksDB state store for large state); with
 ``allowed_lateness`` the landing-time windows are finalised and dropped from
 state once the watermark passes them, and lines landing later than that are
@@ -18,12 +19,13 @@ ignored.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from revlens.functions.expressions import utc_date
 from revlens.sources.json_lines import parse_json_lines
 from revlens.sources.schemas import LANDED_REVIEW_LINES, REVIEW_RECORD
 from revlens.sources.staging import run_folder
-from revlens.streaming.changelog import run_to_completion
+from revlens.streaming.changelog import run_to_completion, start_changelog
 from revlens.streaming.sources import read_table_stream
 
 # Identity of a delivered review record, in output order.
@@ -48,19 +50,29 @@ def first_landings(lines: DataFrame, allowed_lateness: str | None = None) -> Dat
     Without ``allowed_lateness`` every identity seen stays in state, so a
     record is never passed on twice however late a copy lands.  With it,
     identities are forgotten once the watermark passes their first landing
-    plus the lateness, which bounds state for a long-running stream.
+    plus the lateness, which bounds state for a long-running stream.  The
+    state holds a checksum per record, not its text.
     """
-    records = _records(lines)
+    records = _records(lines).withColumn("record", F.sha2(F.to_json(F.struct(*RECORD_IDENTITY)), 256))
     if allowed_lateness:
-        return records.withWatermark("received_at", allowed_lateness).dropDuplicatesWithinWatermark(RECORD_IDENTITY)
-    return records.dropDuplicates(RECORD_IDENTITY)
+        return records.withWatermark("received_at", allowed_lateness).dropDuplicatesWithinWatermark(["record"]).drop("record")
+    return records.dropDuplicates(["record"]).drop("record")
 
 
-def distinct_record_updates(lines: DataFrame) -> DataFrame:
+def count_deliveries(records: DataFrame) -> DataFrame:
     """Per distinct record: earliest landing time and number of delivering lines."""
-    return _records(lines).groupBy(*RECORD_IDENTITY).agg(
-        F.min("received_at").alias("first_received_at"), F.count(F.lit(1)).alias("copies")
-    )
+    return records.groupBy(*RECORD_IDENTITY).agg(F.min("received_at").alias("first_received_at"), F.count(F.lit(1)).alias("copies"))
+
+
+def start_distinct_records(lines: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Count each micro-batch's records by themselves, for :func:`read_distinct_records`; no state is kept."""
+    return start_changelog(_records(lines), path, checkpoint, summarize=count_deliveries)
+
+
+def read_distinct_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every distinct record landed so far, with its first landing time and number of lines over all batches."""
+    batches = spark.read.parquet(path)
+    return batches.groupBy(*RECORD_IDENTITY).agg(F.min("first_received_at").alias("first_received_at"), F.sum("copies").alias("copies"))
 
 
 def hourly_landing_updates(lines: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
@@ -110,8 +122,8 @@ def _landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_stream_dedup_lines(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Distinct landed records.  A second call with the same ``run_dir`` reads only what landed since."""
     run = run_dir or run_folder(spark, "stream-dedup-lines")
-    updates = distinct_record_updates(_landed_lines(spark, tables_dir))
-    return run_to_completion(updates, f"{run}/changes", f"{run}/checkpoint", RECORD_IDENTITY)
+    start_distinct_records(_landed_lines(spark, tables_dir), f"{run}/changes", f"{run}/checkpoint").awaitTermination()
+    return read_distinct_records(spark, f"{run}/changes")
 
 
 def run_stream_hourly_landing(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,9 @@ Landed files are written into a fresh folder part by part; a query is run,
 stopped, and restarted on the same checkpoint after more files land.
 """
 
+import json
 import os
+from collections import Counter
 
 from helpers import assert_same_rows, duck_rows, spark_rows
 from pyspark.sql import functions as F
@@ -33,22 +35,18 @@ def test_distinct_records_resume_after_stop(spark, sf001, scratch):
 
     for part in range(2):
         _land(lines, landing_dir, part)
-    first = start_changelog(landing.distinct_record_updates(read_landed_stream(spark, landing_dir, LANDED_REVIEW_LINES)), changes, checkpoint)
+    first = landing.start_distinct_records(read_landed_stream(spark, landing_dir, LANDED_REVIEW_LINES), changes, checkpoint)
     first.awaitTermination()
     first_rows = sum(p["numInputRows"] for p in first.recentProgress)
 
     for part in range(2, PARTS):
         _land(lines, landing_dir, part)
-    updates = landing.distinct_record_updates(
-        read_landed_stream(spark, landing_dir, LANDED_REVIEW_LINES, max_files_per_trigger=1)
-    )
-    second = start_changelog(updates, changes, checkpoint)
+    second = landing.start_distinct_records(read_landed_stream(spark, landing_dir, LANDED_REVIEW_LINES, max_files_per_trigger=1), changes, checkpoint)
     second.awaitTermination()
     second_rows = sum(p["numInputRows"] for p in second.recentProgress)
 
     assert first_rows + second_rows == lines.count()
-    final = read_latest(spark, changes, landing.RECORD_IDENTITY, updates.schema)
-    assert_same_rows(final, sf001, landing.STREAM_DEDUP_LINES_SQL)
+    assert_same_rows(landing.read_distinct_records(spark, changes), sf001, landing.STREAM_DEDUP_LINES_SQL)
 
 
 def test_verdicts_out_of_time_order_match_batch(spark, odd, scratch):
@@ -154,3 +152,35 @@ def test_streams_follow_folder_tables_and_resume(spark, sf0001, scratch):
     assert 0 < first < lines.count()
     assert again.agg(F.sum("lines")).first()[0] == lines.count()
     assert spark_rows(again) == spark_rows(whole)
+
+
+def test_landed_lines_give_the_expected_rows(spark, scratch):
+    """Lines made up for the test: a repeat in other words, a late line, equal hours, NaN and fractional ratings, junk."""
+    def line(at, **fields):
+        return (f"2019-01-0{at}", json.dumps(fields))
+
+    rows = [
+        line("1 10:05:00", asin="A", overall=5, unixReviewTime=1546300800, reviewerName="x"),  # 2019-01-01 00:00
+        line("1 10:59:59", asin="A", overall=5.0, unixReviewTime=1546300800, image=["y"]),
+        line("1 11:00:00", asin="A", overall=float("nan")),
+        line("1 10:30:00", asin="A", overall=3.5, unixReviewTime=1546336800),  # lands late, posted 10:00
+        line("2 00:00:00", overall=1),
+        ("2019-01-02 01:00:00", '{"asin": "A"'),
+        ("2019-01-02 02:00:00", '{"asin": "A"} and more'),
+    ]
+    lines = spark.createDataFrame(rows, "at string, value string").selectExpr("'f' AS source_file", "CAST(at AS TIMESTAMP) AS received_at", "value")
+    lines.write.parquet(f"{scratch}/review_lines.parquet")
+    records = landing.run_stream_dedup_lines(spark, scratch).selectExpr("asin", "overall", "date_format(first_received_at, 'd HH:mm')", "copies")
+    assert spark_rows(records) == Counter({("A", 5.0, "1 10:05", 2): 1, ("A", "NaN", "1 11:00", 1): 1, ("A", 3.5, "1 10:30", 1): 1, (None, 1.0, "2 00:00", 1): 1})
+    hours = landing.run_stream_hourly_landing(spark, scratch).selectExpr("product_id", "hour(window_start)", "lines", "five_star_lines", "mean_overall")
+    assert spark_rows(hours) == Counter({("A", 10, 3, 2, 4.5): 1, ("A", 11, 1, 0, None): 1})
+    days = landing.run_stream_landing_lag(spark, scratch).selectExpr("day(landing_date)", "lines", "malformed", "timed", "round(mean_lag_hours, 3)", "round(max_lag_hours, 3)")
+    assert spark_rows(days) == Counter({(1, 4, 0, 3, 7.194, 11.0): 1, (2, 3, 2, 0, None, None): 1})
+
+
+def test_latest_verdict_wins_and_equal_times_go_to_the_larger_id(spark):
+    """Verdicts made up for the test, in no order."""
+    rows = [(3, "R1", 1, "b", "2019-02-01"), (9, "R1", 0, "a", "2019-01-01"), (5, "R1", 0, None, "2019-02-01"), (1, "R2", 1, "c", "2019-01-05")]
+    flags = spark.createDataFrame(rows, "flag_id long, review_id string, is_fake int, reason string, at string").selectExpr("*", "CAST(at AS TIMESTAMP) AS flagged_at").drop("at")
+    found = {r.review_id: (r.is_fake, r.reason, r.flag_id, r.checks) for r in flag_verdicts(flags).collect()}
+    assert found == {"R1": (0, None, 5, 3), "R2": (1, "c", 1, 1)}

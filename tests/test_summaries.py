@@ -6,9 +6,10 @@ The reviews below are made up for the tests.
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from revlens.operators import profiles
-from revlens.operators.summaries import customer_summary, product_daily
+from revlens.operators.summaries import customer_summary, partition_by_key, product_daily
 from revlens.plans.cleaning import run_canonical_reviews
 from revlens.sources.schemas import CANONICAL_REVIEW
 
@@ -82,3 +83,14 @@ def test_lookups_can_normalise_padded_and_lower_cased_ids(spark, reviews):
     assert normalised == [1, 2]
     days = profiles.lookup_products(product_daily(reviews), requests, normalize_ids=True).select("request_id").distinct()
     assert sorted(r.request_id for r in days.collect()) == [1, 2]
+
+
+def test_heavy_keys_are_split_and_others_stay_whole(spark):
+    """One key has half of all rows, one is null; no partition is over twice the mean."""
+    rows = spark.range(8000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 101 > 0 THEN concat('k', id % 397) END AS name")
+    dealt = partition_by_key(rows, "name", 10).withColumn("part", F.spark_partition_id())
+    sizes = [r["count"] for r in dealt.groupBy("part").count().collect()]
+    assert len(sizes) == 10 and max(sizes) <= 2 * 800 and sum(sizes) == 8000
+    spread = {r.name: r.parts for r in dealt.groupBy("name").agg(F.count_distinct("part").alias("parts")).collect()}
+    assert spread.pop("hot") >= 5 and set(spread.values()) == {1}
+    assert partition_by_key(rows.limit(0), "name").count() == 0
