@@ -17,6 +17,8 @@ from revlens.sources.staging import stage_table
 
 #: Words with at least this share of all words go to every task; there can't be more than 1 / share of them.
 FREQUENT_SHARE = 1e-6
+#: Longer words are spelled in parts of so many letters, as data without spaces can be megabytes long.
+LONGEST_SPELLED = 256
 _WHOLE = np.zeros(256, bool)
 _WORD_MARK = "▁"
 
@@ -114,6 +116,14 @@ def lattice_log_probs(column: pa.Array, pieces: Pieces) -> np.ndarray:
     return out
 
 
+def spelled_log_probs(column: pa.Array, pieces: Pieces) -> np.ndarray:
+    """``lattice_log_probs`` in bounded memory; of words over ``LONGEST_SPELLED`` letters, the sum over their parts."""
+    parts = [[w[k : k + LONGEST_SPELLED] for k in range(0, len(w), LONGEST_SPELLED)] for w in column.to_pylist()]
+    flat = pa.RecordBatch.from_arrays([pa.array([p for word in parts for p in word], pa.large_string())], ["part"])
+    values = np.concatenate([lattice_log_probs(some.column("part"), pieces) for some in text_slices([flat], "part", most=1 << 18)])
+    return np.add.reduceat(values, np.cumsum([0, *map(len, parts)])[:-1])
+
+
 def _count_batches(batches):
     """Each slice's distinct words in lower case, with how often they occur in training rows and in all."""
     for part in text_slices(batches, most=4 << 20):
@@ -130,7 +140,7 @@ def _count_batches(batches):
 
 def _vocabulary_batches(batches, pieces: Pieces):
     for part in text_slices(batches, "word", most=1 << 18):
-        yield pa.RecordBatch.from_arrays([pa.array(Words(part.column("word"), _WHOLE).hash.view(np.int64)), part.column("known"), part.column("times"), pa.array(lattice_log_probs(part.column("word"), pieces))], ["hash", "known", "times", "spelled"])
+        yield pa.RecordBatch.from_arrays([pa.array(Words(part.column("word"), _WHOLE).hash.view(np.int64)), part.column("known"), part.column("times"), pa.array(spelled_log_probs(part.column("word"), pieces))], ["hash", "known", "times", "spelled"])
 
 
 def _sum_batches(batches, frequent):
@@ -164,7 +174,8 @@ def score_texts(docs: DataFrame, training: Column, vocabulary_path: str) -> Data
     words with add-one-half smoothing) and ``score``.
 
     The model counts V pseudo-words for V distinct training words and spreads
-    them over all possible words by the piece lattice, so
+    them over all possible words by the piece lattice (very long words are
+    spelled in parts), so
     P(word) = (count + V * lattice(word)) / (all tokens + V).  Word counts come
     from the whole corpus.  Frequent words, of which there can be a million at
     most, are looked up in each task; the others are joined by hash, and none

@@ -1,6 +1,8 @@
 """Secrets in texts: known patterns, and random-looking strings by sliding-window entropy."""
 
 import re
+from bisect import bisect_right
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,9 @@ ALLOWED = re.compile(
 )
 #: Alphabets and placeholders, with the letters and digits around them; what stands beside such a part is judged by itself.
 PLACEHOLDERS = re.compile(r"(?<![0-9A-Za-z])[0-9A-Za-z]*(?:0123456789|abcdefghijkl|ABCDEFGHIJKL|(?i:example|sample|placeholder|dummy))[0-9A-Za-z]*[/_=+-]*")
+#: Parts of names and paths: words in lower case or with a capital, and whole numbers.  Random strings hardly have any.
+WORDS = re.compile(r"[A-Z]?[a-z]{3,}|(?<![0-9A-Za-z])[0-9]+(?![0-9A-Za-z])")
+MOST_WORDS = 0.5
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 KINDS = [kind for kind, *_ in PATTERNS + CLASSES]
 
@@ -65,20 +70,39 @@ def _judged_parts(text: str, start: int, end: int) -> list[tuple[int, int]]:
     return [(a, b) for a, b in zip(cuts[::2], cuts[1::2]) if b > a and not ALLOWED.fullmatch(text, a, b)]
 
 
+def _reads_like_a_name(kind: str, text: str) -> bool:
+    """Whether a random-looking stretch is a name or path: half of it words, or in lower case with one number at most."""
+    if kind == "random_lower":
+        return len(re.findall("[0-9]+", text)) < 2
+    return kind == "random_base64" and sum(len(w) for w in WORDS.findall(text)) >= MOST_WORDS * len(text)
+
+
+def _covering(spans: list[tuple[str, int, int]]):
+    """A test whether one of ``spans`` covers a stretch; each takes the time of one binary search."""
+    by_start = sorted((a, b) for _, a, b in spans)
+    starts, reach = [a for a, _ in by_start], list(accumulate((b for _, b in by_start), max))
+
+    def covered(a: int, b: int) -> bool:
+        before = bisect_right(starts, a)
+        return before > 0 and reach[before - 1] >= b
+
+    return covered
+
+
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """All (kind, start, end) in ``text`` by start, then kind; ends are exclusive.
 
     A random-looking stretch is left out if the allow-list has its whole
-    string, or if a known pattern or an earlier class covers it already.
+    string, if it reads like a name or path, or if a known pattern or an
+    earlier class covers it already.
     """
     spans = [(kind, *m.span()) for kind, pattern, group, least in PATTERNS for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
-    known = list(spans)
     for kind, pattern, window, least in CLASSES:
+        covered = _covering(spans)
         for m in pattern.finditer(text):
             for first, last in _judged_parts(text, *m.span()):
                 found = [(first + a, first + b) for a, b in random_stretches(text[first:last], window, least)]
-                spans += [(kind, a, b) for a, b in found if not any(x <= a and b <= y for _, x, y in known)]
-        known = list(spans)
+                spans += [(kind, a, b) for a, b in found if not covered(a, b) and not _reads_like_a_name(kind, text[a:b])]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
