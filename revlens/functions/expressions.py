@@ -93,8 +93,8 @@ def strip_quote_entities(c: Column) -> Column:
 
 
 def narrow_count(c: Column) -> Column:
-    """Narrow a 64-bit count or sum to the stored 32-bit type."""
-    return c.cast("int")
+    """Narrow a 64-bit count or sum to the stored 32-bit type; what is too large for it becomes its largest value."""
+    return F.least(c, F.lit(2**31 - 1)).cast("int")
 
 
 def split_search_input(c: Column, default: str = DEFAULT_SEARCH) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.text import tokens
-from revlens.sources.staging import stage_table
+from revlens.sources.staging import path_exists, stage_table
 
 # BM25 parameters: term-frequency saturation and length normalisation.
 BM25_K1 = 1.2
@@ -134,16 +134,11 @@ def add_to_index(docs: DataFrame, path: str, segment: str) -> None:
     Documents that the index has already are left out, so reviews can be
     delivered twice.  Earlier segments are not touched.
     """
-    if _exists(docs.sparkSession, f"{path}/documents"):
+    if path_exists(docs.sparkSession, f"{path}/documents"):
         docs = docs.join(read_index(docs.sparkSession, path).documents.select("doc_key"), "doc_key", "left_anti")
     write_segment(build_index(docs), path, segment)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
-
-
 def read_index(spark: SparkSession, path: str) -> SearchIndex:
     """All segments of a stored index as one; it scores as if it had been built at once."""
     documents, titles, bodies = (spark.read.schema(f"{columns}, segment string").parquet(f"{path}/{name}").drop("segment") for name, columns in _STORED.items())

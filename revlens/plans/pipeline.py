@@ -10,13 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.operators.profiles import lookup_customers
 from revlens.operators.search import build_index, write_segment
 from revlens.operators.summaries import customer_summary, product_daily
 from revlens.plans.cleaning import run_canonical_reviews
 from revlens.plans.search import review_documents
 from revlens.sources.constraints import check_constraints
+from revlens.sources.feeds import read_table
 from revlens.sources.schemas import CUSTOMER_SUMMARY, PRODUCT_DAILY
-from revlens.sources.sinks import conform_to_schema, write_documents, write_keyed_table
+from revlens.sources.sinks import conform_to_schema, rows_of_keys, write_documents, write_keyed_table
 from revlens.sources.staging import run_folder, stage_table
 
 def default_buckets(spark: SparkSession) -> int:
@@ -117,6 +119,12 @@ def run_sink_summary_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_keyed_table(customers, f"{base}/customer_summary", "customer_id", buckets)
 
 
+def run_lookup_stored_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested customers' profiles, read from the stored summary instead of the reviews."""
+    requests, stored = read_table(spark, tables_dir, "profile_requests"), run_sink_summary_tables(spark, tables_dir)
+    return lookup_customers(rows_of_keys(stored, "customer_id", requests, default_buckets(spark)), requests)
+
+
 def run_sink_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search documents published as Parquet and read back."""
     path = run_folder(spark, "search-documents")

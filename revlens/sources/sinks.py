@@ -93,6 +93,18 @@ def write_keyed_table(
     return df.sparkSession.table(name)
 
 
+def rows_of_keys(stored: DataFrame, key: str, wanted: DataFrame, buckets: int) -> DataFrame:
+    """The rows of a table written by :func:`write_keyed_table` whose ``key`` is in ``wanted``.
+
+    Keys named in the filter let the scan skip all buckets without them.  More
+    keys than buckets would leave hardly any to skip, so they are only joined.
+    """
+    keys = wanted.select(key).where(F.col(key).isNotNull()).distinct()
+    named = [r[0] for r in keys.limit(buckets + 1).collect()]
+    found = stored.where(F.col(key).isin(named)) if len(named) <= buckets else stored
+    return found.join(keys, key, "left_semi")
+
+
 def conform_to_schema(df: DataFrame, schema: T.StructType, defaults: Mapping[str, object] | None = None) -> DataFrame:
     """Select ``df`` as ``schema``: declared order and types, absent columns filled.
 

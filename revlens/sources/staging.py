@@ -30,6 +30,12 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/revlens/{label}-{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, on any file system that Spark reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def stage_table(
     df: DataFrame,
     path: str | None = None,

@@ -8,7 +8,7 @@ places.
 import pytest
 from helpers import assert_same_rows
 
-from revlens.plans import cleaning, drilldown, moderation, requests, search, steps, summaries
+from revlens.plans import cleaning, deliveries, drilldown, moderation, pipeline, requests, search, steps, summaries
 from revlens.streaming import landing, verdicts
 
 
@@ -34,6 +34,9 @@ MERGED = [
     ("search_default", search.run_search_default, search.SEARCH_DEFAULT_SQL),
     ("search_title_and_body", search.run_search_title_and_body, search.SEARCH_TITLE_AND_BODY_SQL),
     ("top_k_hits", search.run_top_k_hits, search.TOP_K_HITS_SQL),
+    ("lookup_stored_customer", pipeline.run_lookup_stored_customer, drilldown.LOOKUP_CUSTOMER_SQL),
+    ("delivered_customers", deliveries.run_delivered_customers, summaries.CUSTOMER_SUMMARY_SQL),
+    ("delivered_daily", deliveries.run_delivered_daily, summaries.PRODUCT_DAILY_SQL),
     ("search_stored_index", search.run_search_stored_index, search.TOP_K_HITS_SQL),
     ("search_reviews", search.run_search_reviews, search.SEARCH_REVIEWS_SQL),
     ("sort_results", drilldown.run_sort_results, drilldown.SORT_RESULTS_SQL),

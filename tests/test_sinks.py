@@ -9,7 +9,7 @@ from revlens.operators.summaries import customer_summary, product_daily
 from revlens.plans.cleaning import run_canonical_reviews
 from revlens.plans.pipeline import ConstraintViolation, build
 from revlens.sources.constraints import check_constraints
-from revlens.sources.sinks import CUSTOMER_COLUMN_TYPES, read_jdbc, write_jdbc, write_keyed_table
+from revlens.sources.sinks import CUSTOMER_COLUMN_TYPES, read_jdbc, rows_of_keys, write_jdbc, write_keyed_table
 from revlens.sources.staging import stage_table
 
 
@@ -49,6 +49,17 @@ def test_keyed_table_is_bucketed_by_key(spark, sf0001, scratch):
     assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
+def test_lookup_reads_only_the_buckets_of_its_keys(spark, sf0001, scratch):
+    summary = customer_summary(run_canonical_reviews(spark, sf0001))
+    stored = write_keyed_table(summary, os.path.join(scratch, "customers"), "customer_id", 8)
+    some = summary.select("customer_id").limit(1).collect()[0][0]
+    for ids, pruned in (([some, some, None, "unknown"], True), ([f"no{i}" for i in range(20)] + [some], False)):
+        found = rows_of_keys(stored, "customer_id", spark.createDataFrame([(i,) for i in ids], "customer_id string"), 8)
+        assert [r.customer_id for r in found.collect()] == [some]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert ("SelectedBucketsCount: 8 out of 8" not in plan and "SelectedBucketsCount" in plan) == pruned
+
+
 def test_constraint_report_finds_duplicates_nulls_and_long_ids(spark):
     # Made-up summary rows with deliberate key problems.
     customers = spark.createDataFrame(
@@ -95,3 +106,9 @@ def test_conform_fills_omitted_counters_with_zero(spark):
     row = conform_to_schema(partial, CUSTOMER_SUMMARY).first()
     assert list(row.asDict()) == [f.name for f in CUSTOMER_SUMMARY.fields]
     assert (row.customer_id, row.five_star, row.one_star, row.helpful_votes) == ("C1", 3, 0, 0)
+
+
+def test_counts_beyond_the_stored_type_do_not_fail_the_summary(spark):
+    # Made-up reviews of a customer with very many votes.
+    rows = spark.range(3).selectExpr("'C1' AS customer_id", "5 AS star_rating", "2000000000 AS helpful_votes", "true AS verified_purchase")
+    assert customer_summary(rows).first().helpful_votes == 2**31 - 1
