@@ -167,7 +167,7 @@ def align(places: list[int], lines: list[int], least_words: int) -> list[tuple[i
 def _passage_batches(batches, least_words: int):
     """Aligns each document with all earlier ones that it shares lines with."""
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("source", pa.int64())]))
-    for batch in batches:
+    for batch in (b.slice(k, 128) for b in batches for k in range(0, b.num_rows, 128)):  # few at a time, since lines become objects
         found, words = [], []
         for shared in batch.column("shared").to_pylist():
             by_source: dict[int, list] = {}
