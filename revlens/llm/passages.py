@@ -16,7 +16,7 @@ from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.membership import split_members
@@ -182,6 +182,15 @@ def _passage_batches(batches, least_words: int):
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("version"), pa.array(found, kind), pa.array(words, pa.int64())], ["doc_id", "version", "passages", "words"])
 
 
+def _drop_old_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of tables that are written by now.
+
+    It does so once the driver's garbage collector finds their plans unused,
+    which a large heap puts off while the disks fill up.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """All runs of at least ``least_words`` words that stand in an earlier document too.
 
@@ -205,10 +214,12 @@ def _text_passages(docs: DataFrame, least_words: int) -> DataFrame:
     """``repeated_passages`` with the ``version`` of each text, which tells texts of one ``doc_id`` apart."""
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version"))
     marks = docs.sparkSession.sparkContext.broadcast(_shared_marks(texts, least_words))
+    _drop_old_shuffles(docs.sparkSession)
     lines = texts.mapInArrow(lambda b: _line_batches(b, least_words, marks.value), "doc_id long, version long, hashes array<long>, starts array<int>, sizes array<int>")
     lines = stage_table(lines, label="lines")
     first = lines.select("doc_id", F.posexplode("hashes").alias("line", "hash")).groupBy("hash").agg(F.min("doc_id").alias("source"), F.min_by("line", "doc_id").alias("line"))
     first = stage_table(first, label="first-lines")
+    _drop_old_shuffles(docs.sparkSession)
     own = first.groupBy(F.col("source").alias("doc_id")).agg(F.collect_list("hash").alias("own"))
     later = lines.join(own, "doc_id", "left").select("doc_id", "version", "hashes", "starts", "sizes", "own")
     later = later.mapInArrow(lambda b: _cover_batches(b, least_words), "doc_id long, version long, place int, hash long")
