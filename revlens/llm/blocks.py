@@ -8,23 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def pair_blocks(members: DataFrame, group: str, member: str, size: int) -> DataFrame:
+def deal_to_cells(members: DataFrame, group: str, member: str, size: int) -> DataFrame:
     """Deal the members of each group out to cells in which every two of them meet once.
 
     A group is cut into blocks of about ``size`` members by the hash of
     ``member``; a cell (``lo``, ``hi``) holds two blocks, or one where both are
     the same.  So a task never holds more than a few cells' rows, however large
-    a group is.  Groups of one are left out.  Adds ``block``, ``lo`` and ``hi``;
-    the result is partitioned and sorted by cell, for ``sorted_groups``.
+    a group is.  Groups of one are left out.  Adds ``block``, ``lo`` and ``hi``.
     """
     sizes = members.groupBy(group).agg(F.count("*").alias("blocks")).where("blocks > 1")
     sizes = sizes.select(group, F.ceil(F.col("blocks") / size).alias("blocks"))
     dealt = members.join(sizes, group).withColumn("block", F.pmod(F.xxhash64(member), "blocks").cast("int"))
     cells = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int"))))
-    cells = cells.withColumns({"lo": F.least("block", "other"), "hi": F.greatest("block", "other")}).drop("other", "blocks")
+    return cells.withColumns({"lo": F.least("block", "other"), "hi": F.greatest("block", "other")}).drop("other", "blocks")
+
+
+def gather_cells(cells: DataFrame, group: str) -> DataFrame:
+    """Bring the rows of each cell together, in the order that ``sorted_groups`` needs."""
     return cells.repartition(group, "lo", "hi").sortWithinPartitions(group, "lo", "hi")
 
 
+def pair_blocks(members: DataFrame, group: str, member: str, size: int) -> DataFrame:
+    """The cells of ``deal_to_cells``, gathered."""
+    return gather_cells(deal_to_cells(members, group, member, size), group)
+
+
 def sorted_groups(batches, keys: list[str]) -> Iterator[pa.Table]:
     """Runs of rows with equal (never null) keys, across the borders of record batches."""
     kept, current = [], None
