@@ -16,7 +16,7 @@ from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.membership import split_members
@@ -28,9 +28,26 @@ LEAST_WORDS = 20
 LEAST_LEFT = 0.25
 #: Marks for the smallest hashes that several documents have: so many bits for each, and at most 128 MB.
 _BITS_EACH, _MOST_BITS = 16, 1 << 30
+#: Spark's setting for deleting shuffle files at the end of each query.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 PASSAGES = "array<struct<start: int, end: int, source: long>>"
 
 
+def _stage(table: DataFrame, label: str) -> DataFrame:
+    """Stage ``table`` and delete the shuffle files behind it at once.
+
+    By default they stay until the driver's garbage collector finds their plan
+    unused, which a large heap puts off while the disks fill up.
+    """
+    conf = table.sparkSession.conf
+    before = conf.get(_CLEAN_UP, "false")
+    conf.set(_CLEAN_UP, "true")
+    try:
+        return stage_table(table, label=label)
+    finally:
+        conf.set(_CLEAN_UP, before)
+
+
 def _over_runs(values: np.ndarray, n: int, combine) -> np.ndarray:
     """``combine`` over every ``n`` values in a row, by doubling; the last two parts may overlap."""
     size = 1
@@ -68,7 +85,7 @@ def _shared_marks(texts: DataFrame, least_words: int) -> np.ndarray:
     """A bitmap of the smallest hashes that several documents have; others may share their bits."""
     hashes = texts.mapInArrow(lambda b: _smallest_batches(b, least_words), "smallest long, doc_id long")
     shared = hashes.groupBy("smallest").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    shared = stage_table(shared.select("smallest"), label="shared-hashes")
+    shared = _stage(shared.select("smallest"), "shared-hashes")
     bits = min(_MOST_BITS, 1 << max(15, (_BITS_EACH * shared.count()).bit_length()))
     slot = F.col("smallest").bitwiseAND(F.lit(bits - 1)) + 1  # the bitmap functions count from 1
     rows = shared.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("marks"))
@@ -182,15 +199,6 @@ def _passage_batches(batches, least_words: int):
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("version"), pa.array(found, kind), pa.array(words, pa.int64())], ["doc_id", "version", "passages", "words"])
 
 
-def _drop_old_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of tables that are written by now.
-
-    It does so once the driver's garbage collector finds their plans unused,
-    which a large heap puts off while the disks fill up.
-    """
-    spark.sparkContext._jvm.System.gc()
-
-
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """All runs of at least ``least_words`` words that stand in an earlier document too.
 
@@ -214,12 +222,10 @@ def _text_passages(docs: DataFrame, least_words: int) -> DataFrame:
     """``repeated_passages`` with the ``version`` of each text, which tells texts of one ``doc_id`` apart."""
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version"))
     marks = docs.sparkSession.sparkContext.broadcast(_shared_marks(texts, least_words))
-    _drop_old_shuffles(docs.sparkSession)
     lines = texts.mapInArrow(lambda b: _line_batches(b, least_words, marks.value), "doc_id long, version long, hashes array<long>, starts array<int>, sizes array<int>")
     lines = stage_table(lines, label="lines")
     first = lines.select("doc_id", F.posexplode("hashes").alias("line", "hash")).groupBy("hash").agg(F.min("doc_id").alias("source"), F.min_by("line", "doc_id").alias("line"))
-    first = stage_table(first, label="first-lines")
-    _drop_old_shuffles(docs.sparkSession)
+    first = _stage(first, "first-lines")
     own = first.groupBy(F.col("source").alias("doc_id")).agg(F.collect_list("hash").alias("own"))
     later = lines.join(own, "doc_id", "left").select("doc_id", "version", "hashes", "starts", "sizes", "own")
     later = later.mapInArrow(lambda b: _cover_batches(b, least_words), "doc_id long, version long, place int, hash long")
@@ -250,7 +256,7 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, le
     there is one.  Documents without such passages, empty and null texts
     included, are kept unchanged.
     """
-    found = stage_table(_text_passages(docs, least_words).select("doc_id", "version", "passages"), label="repeated-passages")
+    found = _stage(_text_passages(docs, least_words).select("doc_id", "version", "passages"), "repeated-passages")
     perhaps, others = split_members(docs, found.select("doc_id"))
     found = found.select(F.col("doc_id").alias("__doc"), F.col("version").alias("__version"), F.col("passages").alias("__gone"))
     joined = perhaps.join(found, (F.col("doc_id") == F.col("__doc")) & (F.xxhash64("text") == F.col("__version")), "left")
