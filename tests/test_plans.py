@@ -65,3 +65,30 @@ def test_stored_index_lookup_reads_only_the_folders_of_its_words(spark, sf0001,
     found = _asked_for(read_index(spark, scratch).titles, prepare_searches(queries).terms_of("title"))
     assert found.count() > 0
     assert re.search(r"PartitionFilters: \[[^\]]*\(shard#\d+ = \d+\)", plan_of(found))
+
+
+def test_words_are_counted_without_a_shuffle(spark):
+    from revlens.operators.search import build_index, term_postings
+
+    docs = spark.createDataFrame([("a", "red red lamp", "it works, it does")], "doc_key string, product_title string, review_body string")
+    for counted in (term_postings(docs), build_index(docs).documents):
+        assert "Exchange" not in plan_of(counted)
+
+
+def test_matches_are_not_stored(spark, monkeypatch):
+    """Forty searches match all of 500 titles; only those titles that can be hits may be written or ranked."""
+    from revlens.operators import search
+
+    # Numbered titles, made up for the test.
+    docs = spark.createDataFrame([(f"k{i:03d}", f"lamp {'x ' * (i % 50)}n{i}", "works " * (i % 7 + 1)) for i in range(500)], "doc_key string, product_title string, review_body string")
+    queries = spark.createDataFrame([(i, f"lamp n{i}", "works", 2) for i in range(40)], "query_id long, title_query string, body_query string, depth long")
+    sizes, stage = {}, search.stage_table
+
+    def counting(df, *args, label="stage", **options):
+        staged = stage(df, *args, label=label, **options)
+        sizes[label] = staged.count()
+        return staged
+
+    monkeypatch.setattr(search, "stage_table", counting)
+    assert ranked_hits(docs, queries).count() == 80
+    assert max(sizes.values()) <= 500
