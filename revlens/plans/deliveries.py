@@ -19,14 +19,22 @@ from revlens.sources.staging import path_exists, run_folder, stage_table
 _CUSTOMER_SUMS = [*summaries.STAR_COLUMNS, "total_purchase", "verified_purchase", "helpful_votes"]
 _DAILY_SUMS = ["stars", "total_reviews"]
 
+# Columns that the summaries are made of.
+_SUMMARISED = ["customer_id", "product_id", "review_date", "star_rating", "verified_purchase", "helpful_votes"]
+
+
+def keyed_reviews(reviews: DataFrame) -> DataFrame:
+    """The columns that summaries need, with a ``review_key`` over all columns in place of the texts."""
+    return reviews.select(document_key(CANONICAL_COLUMNS).alias("review_key"), *_SUMMARISED)
+
 
 def add_delivery(reviews: DataFrame, path: str, name: str) -> None:
-    """Add canonical ``reviews`` to the summaries stored at ``path``, which are begun if there are none.
+    """Add canonical ``reviews``, or their :func:`keyed_reviews`, to the summaries stored at ``path``, which are begun if there are none.
 
     ``name`` can be used once.  The review keys are written last; if a run
     fails before that, remove the delivery's folders and add it again.
     """
-    keyed = reviews.distinct().withColumn("review_key", document_key(CANONICAL_COLUMNS))
+    keyed = (reviews if "review_key" in reviews.columns else keyed_reviews(reviews)).distinct()
     if path_exists(reviews.sparkSession, f"{path}/keys"):
         keyed = keyed.join(reviews.sparkSession.read.parquet(f"{path}/keys").select("review_key"), "review_key", "left_anti")
     new = stage_table(keyed, label="delivery")
@@ -52,7 +60,7 @@ def delivered_daily(spark: SparkSession, path: str) -> DataFrame:
 
 def _two_deliveries(spark: SparkSession, tables_dir: str) -> str:
     """Earlier years first, then everything, as if the latest year came with a full copy of the feed."""
-    reviews, path = stage_table(run_canonical_reviews(spark, tables_dir), label="canonical-reviews"), run_folder(spark, "deliveries")
+    reviews, path = stage_table(keyed_reviews(run_canonical_reviews(spark, tables_dir)), label="keyed-reviews"), run_folder(spark, "deliveries")
     latest = reviews.agg(F.max(F.year("review_date"))).first()[0]
     add_delivery(reviews.where(F.year("review_date") < F.lit(latest)), path, "earlier")
     add_delivery(reviews, path, "latest")

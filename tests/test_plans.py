@@ -92,3 +92,14 @@ def test_matches_are_not_stored(spark, monkeypatch):
     monkeypatch.setattr(search, "stage_table", counting)
     assert ranked_hits(docs, queries).count() == 80
     assert max(sizes.values()) <= 500
+
+
+def test_deliveries_leave_texts_behind(spark, sf0001, scratch, monkeypatch):
+    from revlens.plans import deliveries
+
+    reviews = cleaning.run_canonical_reviews(spark, sf0001)
+    staged = []
+    monkeypatch.setattr(deliveries, "stage_table", lambda df, **options: staged.append(df.columns) or stage_table(df, **options))
+    deliveries.add_delivery(reviews, scratch, "first")
+    assert staged and not {"review_body", "product_title", "review_headline"} & set(staged[0])
+    assert deliveries.delivered_daily(spark, scratch).count() == product_daily(reviews).count()
