@@ -52,6 +52,36 @@ def test_probabilities_of_all_letters_add_up_to_one(spark):
         assert abs((10 ** model.log_probs(every + np.uint64(start))).sum() - 1) < 1e-6
 
 
+def kneser_ney(texts):
+    """The mean of -log10 of each text's letter probabilities, n-gram by n-gram."""
+    runs = [["\0\0\0" + t, [("\0\0\0" + t)[i : i + 4] for i in range(len(t))]] for t in texts]
+    counts = {4: Counter(g for _, grams in runs for g in grams)}
+    for k in (3, 2, 1):
+        counts[k] = Counter(g[1:] for g in counts[k + 1])
+    less = {k: perplexity._discounts(*[sum(n == i for n in c.values()) for i in (1, 2, 3, 4)]) for k, c in counts.items()}
+    follow = {k: {} for k in counts}
+    for k, c in counts.items():
+        for g, n in c.items():
+            every, left = follow[k].get(g[:-1], (0, 0))
+            follow[k][g[:-1]] = every + n, left + less[k][min(n, 3) - 1]
+
+    def prob(g):
+        if not g:
+            return 2**-16
+        n, (every, left) = counts[len(g)][g], follow[len(g)][g[:-1]]
+        return (n - less[len(g)][min(n, 3) - 1] + left * prob(g[1:])) / every
+
+    return [-sum(np.log10(prob(g)) for g in grams) / len(grams) for _, grams in runs]
+
+
+def test_rare_letters_count_by_the_whole_model(spark):
+    """Whatever part of the model the tasks hold, each text is scored by all of its n-grams."""
+    texts = [*[prose(k, 60) for k in range(6)], "zyx wvu <tsr> 日本語", "日本"]
+    for share in (1e-6, 1e-2, 1.0):
+        rows = {r["doc_id"]: r["perplexity"] for r in perplexity.judge_texts(docs(spark, texts), least_share=share).collect()}
+        assert np.allclose([np.log10(rows[i]) for i in range(len(texts))], kneser_ney(texts), atol=1e-9)
+
+
 def test_letter_runs_begin_anew_with_each_text():
     keys, bounds = perplexity._grams(pa.array(["ab", None, "", "c"]))
     assert bounds.tolist() == [0, 2, 2, 2, 3]
