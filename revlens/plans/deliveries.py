@@ -24,8 +24,8 @@ _SUMMARISED = ["customer_id", "product_id", "review_date", "star_rating", "verif
 
 
 def keyed_reviews(reviews: DataFrame) -> DataFrame:
-    """The columns that summaries need, with a ``review_key`` over all columns in place of the texts."""
-    return reviews.select(document_key(CANONICAL_COLUMNS).alias("review_key"), *_SUMMARISED)
+    """The columns that summaries need, with a ``review_key`` of 16 bytes over all columns in place of the texts."""
+    return reviews.select(F.unhex(document_key(CANONICAL_COLUMNS)).alias("review_key"), *_SUMMARISED)
 
 
 def add_delivery(reviews: DataFrame, path: str, name: str) -> None:
@@ -34,7 +34,8 @@ def add_delivery(reviews: DataFrame, path: str, name: str) -> None:
     ``name`` can be used once.  The review keys are written last; if a run
     fails before that, remove the delivery's folders and add it again.
     """
-    keyed = (reviews if "review_key" in reviews.columns else keyed_reviews(reviews)).distinct()
+    # Copies are told by their key alone, so the join below finds the rows where they already lie.
+    keyed = (reviews if "review_key" in reviews.columns else keyed_reviews(reviews)).dropDuplicates(["review_key"])
     if path_exists(reviews.sparkSession, f"{path}/keys"):
         keyed = keyed.join(reviews.sparkSession.read.parquet(f"{path}/keys").select("review_key"), "review_key", "left_anti")
     new = stage_table(keyed, label="delivery")

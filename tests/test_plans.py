@@ -103,3 +103,22 @@ def test_deliveries_leave_texts_behind(spark, sf0001, scratch, monkeypatch):
     deliveries.add_delivery(reviews, scratch, "first")
     assert staged and not {"review_body", "product_title", "review_headline"} & set(staged[0])
     assert deliveries.delivered_daily(spark, scratch).count() == product_daily(reviews).count()
+
+
+def test_delivery_keys_are_short_and_moved_once(spark, sf0001, scratch, monkeypatch):
+    """A review is known by 16 bytes, and a repeated delivery is dealt out by them once, for its copies and for earlier deliveries."""
+    from revlens.plans import deliveries
+
+    reviews = stage_table(deliveries.keyed_reviews(cleaning.run_canonical_reviews(spark, sf0001)), label="keyed-reviews")
+    assert len(reviews.first()["review_key"]) == 16
+    deliveries.add_delivery(reviews, scratch, "first")
+    plans = []
+    monkeypatch.setattr(deliveries, "stage_table", lambda df, **options: plans.append(plan_of(df)) or stage_table(df, **options))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        deliveries.add_delivery(reviews.union(reviews), scratch, "again")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plans[0].count("Exchange hashpartitioning") == 2
+    assert spark.read.parquet(f"{scratch}/keys").count() == reviews.count()
