@@ -13,6 +13,7 @@ import regex
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
+from revlens.operators import search
 from revlens.operators.search import add_to_index, read_index, term_postings
 from revlens.plans.search import load_documents, ranked_hits
 
@@ -104,3 +105,29 @@ def test_hits_match_brute_force(spark, scratch, titles, bodies, asked, stored):
         best = sorted(scores.items(), key=lambda kv: (-kv[1], kv[0]))[:depth]
         want |= {(i, rank): hit for rank, hit in enumerate(best, 1)}
     assert {(r.query_id, r["rank"]): (r.doc_key, r.score) for r in ranked_hits(df, queries, index).collect()} == want
+
+
+def test_searching_in_parts_loses_no_hit(spark, monkeypatch):
+    """Bounds from parts of the texts pass over hopeless ones only; many texts have equal scores."""
+    monkeypatch.setattr(search, "SMALLEST_PART", 25)
+    monkeypatch.setattr(search, "PART_STEP", 4)
+    monkeypatch.setattr(search, "WORDS_SENT", 12)
+    # Word salad documents, made up for the test.
+    docs = [{"doc_key": f"k{i * 7 % 97:03d}", "product_title": " ".join(WORDS[i * j % 13] for j in range(1, 2 + i % 4)), "review_body": " ".join(WORDS[i * j % 11] for j in range(i % 9))} for i in range(97)]
+    asked = [("red", None), ("blue widget", None), ("bolt red", "fast"), ("gear", "works great"), ("red red été", "x_y"), (" ".join(WORDS), None)]
+    df = spark.createDataFrame([tuple(d.values()) for d in docs], "doc_key string, product_title string, review_body string")
+    queries = spark.createDataFrame([(i, *q, 3) for i, q in enumerate(asked)], "query_id long, title_query string, body_query string, depth long")
+    want = {}
+    for i, (title, body) in enumerate(asked):
+        best = sorted(py_scores(docs, title, body).items(), key=lambda kv: (-kv[1], kv[0]))[:3]
+        want |= {(i, rank): hit for rank, hit in enumerate(best, 1)}
+    assert {(r.query_id, r["rank"]): (r.doc_key, r.score) for r in ranked_hits(df, queries).collect()} == want
+
+
+def test_a_known_bound_leaves_one_word_to_look_for(spark):
+    """A text with the common word alone can't be a hit once better texts are known, so it is not looked at."""
+    word = "array<struct<most:double,term:string,weight:double>>"
+    rules = spark.createDataFrame([(1, [(5.0, "rare", 6.0), (1.0, "common", 2.0)], None)], f"search long, in_title {word}, in_body {word}")
+    bounds = spark.createDataFrame([(1, 4.0, "k")], "search long, least double, last string")
+    assert [r.term for r in search._entries(rules, None).orderBy("term").collect()] == ["common", "rare"]
+    assert [r.term for r in search._entries(rules, bounds).collect()] == ["rare"]
