@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from revlens.operators.profiles import lookup_customers
 from revlens.operators.search import build_index, write_segment
 from revlens.operators.summaries import customer_summary, product_daily
-from revlens.plans.cleaning import run_canonical_reviews
+from revlens.plans.cleaning import run_canonical_reviews, run_merge_feeds
 from revlens.plans.search import review_documents
 from revlens.sources.constraints import check_constraints
 from revlens.sources.feeds import read_table
@@ -94,13 +94,13 @@ def output_counts(outputs: BuildOutputs) -> DataFrame:
 
 def run_batch_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build everything from the landed tables into a fresh staging folder."""
-    outputs = build(run_canonical_reviews(spark, tables_dir), run_folder(spark, "batch-build"))
+    outputs = build(run_merge_feeds(spark, tables_dir), run_folder(spark, "batch-build"))
     return output_counts(outputs)
 
 
 def run_stage_clean_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merged review table, staged to storage and read back."""
-    return stage_table(run_canonical_reviews(spark, tables_dir), label="clean-reviews")
+    return stage_table(run_merge_feeds(spark, tables_dir), label="clean-reviews")
 
 
 def run_check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def run_check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_sink_summary_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both summaries stored bucketed by key; returns the stored customer table."""
     base = run_folder(spark, "summary-tables")
-    reviews = stage_table(run_canonical_reviews(spark, tables_dir), path=f"{base}/reviews")
+    reviews = stage_table(run_merge_feeds(spark, tables_dir), path=f"{base}/reviews")
     buckets = default_buckets(spark)
     daily = conform_to_schema(product_daily(reviews), PRODUCT_DAILY)
     write_keyed_table(daily, f"{base}/product_daily", "product_id", buckets)
@@ -128,5 +128,5 @@ def run_lookup_stored_customer(spark: SparkSession, tables_dir: str) -> DataFram
 def run_sink_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search documents published as Parquet and read back."""
     path = run_folder(spark, "search-documents")
-    write_documents(review_documents(run_canonical_reviews(spark, tables_dir)), path)
+    write_documents(review_documents(run_merge_feeds(spark, tables_dir)), path)
     return spark.read.parquet(path)

@@ -6,7 +6,11 @@ All review rows, ids and texts below are made up for the tests.
 import datetime as dt
 import json
 
-from revlens.plans.cleaning import canonical_reviews, catalog_conflicts, clean_catalog, clean_json_feed, clean_parquet_feed
+import pytest
+from pyspark.sql import functions as F
+
+from revlens.plans import cleaning
+from revlens.plans.cleaning import canonical_reviews, catalog_conflicts, clean_catalog, clean_json_feed, clean_parquet_feed, merge_feeds
 from revlens.sources.feeds import scan_json_catalog, scan_json_feed
 from revlens.sources.schemas import LANDED_CATALOG_LINES, LANDED_REVIEW_LINES, PARQUET_FEED
 
@@ -180,6 +184,37 @@ def test_union_merges_rows_equal_on_all_columns(spark):
     assert canonical_reviews(merged, merged).count() == 2
 
 
+@pytest.mark.parametrize("most_shared", [4_000_000, 0])
+def test_merging_raw_feeds_finds_every_copy(spark, monkeypatch, most_shared):
+    monkeypatch.setattr(cleaning, "MOST_SHARED_HASHES", most_shared)
+    market = parquet_feed(
+        spark,
+        feed_row(),
+        feed_row(review_id="R2"),  # a copy under another id
+        feed_row(review_id="R3", customer_id="C2", marketplace="UK"),
+        feed_row(review_id="R3", customer_id="C3"),  # loses its id to a row of another customer, which is dropped later
+        feed_row(review_id="R4", customer_id="C4", verified_purchase="true"),
+        feed_row(review_id=None, customer_id="C5"),
+        feed_row(review_id="R6", customer_id="C6", review_body=None),
+    )
+    lines = [review_line(), review_line(reviewerName="b"), review_line(summary="Other"), review_line(reviewerID="C7"), review_line(reviewerID=...)]
+    records = scan_json_feed(landed_reviews(spark, *lines))
+    catalog = clean_catalog(scan_json_catalog(landed_catalog(spark, catalog_line())))
+    merged = merge_feeds(market, records, catalog)
+    plain = canonical_reviews(clean_parquet_feed(market), clean_json_feed(records, catalog))
+    assert sorted((r.customer_id, r.review_headline) for r in merged.collect()) == [("C1", "Fine"), ("C1", "Other"), ("C4", "Fine"), ("C6", "Fine"), ("C7", "Fine")]
+    assert merged.exceptAll(plain).count() == 0 and plain.exceptAll(merged).count() == 0
+
+
+def test_merging_raw_feeds_shuffles_no_text_of_reviews_without_copies(spark):
+    market = parquet_feed(spark, *[feed_row(review_id=f"R{i}", customer_id=f"C{i}") for i in range(50)])
+    records = scan_json_feed(landed_reviews(spark, review_line(asin="P2")))
+    catalog = clean_catalog(scan_json_catalog(landed_catalog(spark, catalog_line())))
+    merged = merge_feeds(market, records, catalog).select("review_body", F.spark_partition_id().alias("part"))
+    read_in = market.select(F.spark_partition_id().alias("part")).distinct().count()
+    assert read_in > 1 and merged.where("review_body = 'works'").select("part").distinct().count() == read_in  # each stays where it was read
+
+
 def test_results_do_not_depend_on_input_partitioning(spark, sf0001):
     from revlens.plans.cleaning import run_canonical_reviews
 
