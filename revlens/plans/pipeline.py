@@ -19,7 +19,7 @@ from revlens.sources.constraints import check_constraints
 from revlens.sources.feeds import read_table
 from revlens.sources.schemas import CUSTOMER_SUMMARY, PRODUCT_DAILY
 from revlens.sources.sinks import conform_to_schema, rows_of_keys, write_documents, write_keyed_table
-from revlens.sources.staging import run_folder, stage_table
+from revlens.sources.staging import TEXT_CODEC, run_folder, stage_table
 
 def default_buckets(spark: SparkSession) -> int:
     """Buckets for stored summary tables: the session's shuffle-partition count,
@@ -57,7 +57,7 @@ def build(
     """
     base = output_dir.rstrip("/")
     buckets = buckets or default_buckets(canonical.sparkSession)
-    reviews = stage_table(canonical, path=f"{base}/reviews", mode=mode)
+    reviews = stage_table(canonical, path=f"{base}/reviews", mode=mode, compression=TEXT_CODEC)
     # Summaries are aggregated once and staged: the check and the publish both
     # read the staged copies instead of re-aggregating every review.
     customers = stage_table(
@@ -72,7 +72,7 @@ def build(
     stored_customers = write_keyed_table(customers, f"{base}/customer_summary", "customer_id", buckets, mode=mode)
     stored_daily = write_keyed_table(daily, f"{base}/product_daily", "product_id", buckets, mode=mode)
     docs = review_documents(reviews)
-    write_documents(docs, f"{base}/documents", mode=mode)
+    write_documents(docs, f"{base}/documents", options={"compression": TEXT_CODEC}, mode=mode)
     stored_docs = reviews.sparkSession.read.parquet(f"{base}/documents")
     write_segment(build_index(stored_docs), f"{base}/index", "full", mode)
     return BuildOutputs(reviews, stored_customers, stored_daily, stored_docs, report)
